@@ -80,16 +80,29 @@ def accepted_messages(parsed: DataFrame) -> DataFrame:
     return classify(parsed).filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def classified_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
+    """Parsed messages with their raw body (as ``value`` text) and
+    ``reject_reason``; parse once, then split into accepted and rejected."""
+    keep = [c for c in MESSAGE_KEY if c in raw.columns]
+    src = raw.select(*keep, F.col(value_col).cast("string").alias("value"))
+    return classify(parse_messages(src, "value", keep + ["value"]))
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """Rejected messages: broker coordinates, raw body and reason."""
+    keep = [c for c in MESSAGE_KEY if c in classified.columns]
+    return classified.filter(F.col("reject_reason").isNotNull()).select(*keep, "value", "reject_reason")
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    """Accepted messages, without the raw body."""
+    return classified.filter(F.col("reject_reason").isNull()).drop("reject_reason", "value")
+
+
 def quarantine_rows(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Rejected messages with their raw body and the reason, one row per
     rejected input row."""
-    keep = [c for c in MESSAGE_KEY if c in raw.columns]
-    parsed = parse_messages(raw.withColumn("_raw", F.col(value_col).cast("string")), value_col, keep + ["_raw"])
-    return (
-        classify(parsed)
-        .filter(F.col("reject_reason").isNotNull())
-        .select(*keep, F.col("_raw").alias("value"), "reject_reason")
-    )
+    return rejected(classified_messages(raw, value_col))
 
 
 def outcome_summary(raw: DataFrame) -> DataFrame:
