@@ -8,8 +8,11 @@ os.environ.setdefault("TZ", "UTC")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A local session has no shared folder configured; give it a scratch one.
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.checkpoint.dir", checkpoints)
         .appName("txwatch-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
@@ -18,10 +21,5 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # A local session has no shared folder configured; give it a scratch one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

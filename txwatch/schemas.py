@@ -74,6 +74,17 @@ DETECTED_ALERT_SCHEMA = T.StructType(
     ]
 )
 
+# Rejected messages with the reason they were rejected.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("broker_time", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reject_reason", T.StringType()),
+    ]
+)
+
 HIGH_VALUE = "HIGH_VALUE"
 IMPOSSIBLE_TRAVEL = "IMPOSSIBLE_TRAVEL"
 

@@ -54,20 +54,17 @@ def read_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Where that is unset
-    (a local session), txwatch picks a folder under the SQL warehouse and
-    registers it as the checkpoint directory, so ``DataFrame.checkpoint``
-    works too.
+    The cluster names it in ``spark.checkpoint.dir`` (or the application set
+    the context's checkpoint directory).  Where neither is set, as in a local
+    session, txwatch picks a folder under the SQL warehouse and registers it
+    as the checkpoint directory, so ``DataFrame.checkpoint`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_txwatch_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
