@@ -115,3 +115,40 @@ def analytical_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     doc = analytical_report(read_ledger(spark, data_dir), read_alerts(spark, data_dir), read_validated(spark, data_dir))
     doc.write.json(path)
     return spark.read.schema(doc.schema).json(path)
+
+
+def report(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
+    """The fraud report as one row: ``generated_at``, ``transaction_stats``
+    (totals and per-category volumes), ``fraud_stats`` (alert totals, alerts
+    and amounts by type, alerts by category, overall rate),
+    ``validation_stats`` and ``performance_stats`` (processing and detection
+    latency).  Lists hold one element per category or type."""
+
+    def listed(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.array_sort(F.collect_list(F.struct(*df.columns))).alias(name))
+
+    tx = reports.transaction_totals(ledger).crossJoin(listed(reports.transactions_by_category(ledger), "by_category"))
+    fraud = (
+        reports.alert_totals(alerts)
+        .crossJoin(listed(reports.alerts_by_type(alerts), "by_type"))
+        .crossJoin(listed(reports.fraud_amount_by_type(ledger, alerts), "amount_by_type"))
+        .crossJoin(listed(reports.alerts_by_category(ledger, alerts), "by_category"))
+        .crossJoin(reports.overall_fraud_rate(ledger, alerts))
+    )
+    valid = reports.validated_totals(validated)
+    perf = reports.processing_latency(ledger).crossJoin(reports.detection_latency(ledger, alerts))
+    # Every side is a one-row aggregate.
+    parts = [(tx, "transaction_stats"), (fraud, "fraud_stats"), (valid, "validation_stats"), (perf, "performance_stats")]
+    out = None
+    for df, name in parts:
+        one = df.select(F.struct(*df.columns).alias(name))
+        out = one if out is None else out.crossJoin(one)
+    return out.select(F.current_timestamp().alias("generated_at"), "*")
+
+
+def report_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fraud report as one JSON document and read it back."""
+    path = new_run_folder(spark, "report")
+    doc = report(read_ledger(spark, data_dir), read_alerts(spark, data_dir), read_validated(spark, data_dir))
+    doc.write.json(path)
+    return spark.read.schema(doc.schema).json(path)
