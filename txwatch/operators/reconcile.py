@@ -19,7 +19,7 @@ frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.operators.reports import _check_grain, _count, _sum0
@@ -182,8 +182,6 @@ def status_distribution(metrics: DataFrame) -> DataFrame:
         )
     )
     # Three rows: the shares are taken over a window of the whole frame.
-    from pyspark.sql import Window
-
     whole = Window.partitionBy()
     count_sum = F.sum("count").over(whole)
     amount_sum = F.sum("amount").over(whole)

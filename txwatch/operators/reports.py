@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.functions import exact_mean_half_up, exact_pct_half_up, seconds_between, utc_hour_of_day, utc_hour_start
+from txwatch.functions import (
+    exact_mean_half_up,
+    exact_pct_half_up,
+    seconds_between,
+    utc_date,
+    utc_hour_of_day,
+    utc_hour_start,
+)
 from txwatch.operators import joins
 from txwatch.schemas import SUM_TYPE
 
@@ -85,8 +92,6 @@ def daily_profile(ledger: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per UTC event date: exact count and total, and approximate distinct
     users and categories (HyperLogLog++, ``relative_error`` standard error),
     which stay cheap however many users a day holds."""
-    from txwatch.functions import utc_date
-
     return (
         ledger.groupBy(utc_date("event_time").alias("event_date"))
         .agg(
