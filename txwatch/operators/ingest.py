@@ -43,15 +43,19 @@ def parse_messages(raw: DataFrame, value_col: str = "value", keep: list[str] | N
     if keep is None:
         keep = [c for c in MESSAGE_KEY if c in raw.columns]
     body = F.col(value_col).cast("string")
-    data = F.from_json(body, S.WIRE_SCHEMA)
-    parsed = raw.select(*keep, data.alias("_d"), body.alias("_body"))
-    amount = F.col("_d.amount")
+    # The generator makes the parsed fields real columns: filters on them
+    # (validation) stay above it instead of being rewritten into a second
+    # parse of the body, so each body is parsed exactly once.
+    data = F.from_json(F.col("_body"), S.WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in S.WIRE_SCHEMA.fields])
+    src = spread_for_parsing(raw).select(*keep, body.alias("_body"))
+    parsed = src.select(*keep, "_body", F.inline(F.array(F.coalesce(data, nulls))))
+    amount = F.col("amount")
     # Spark reads a quoted "NaN" or "Infinity" as a number; only a non-finite
     # value needs the second look at the token's JSON type.
     token_type = F.schema_of_variant(F.variant_get(F.try_parse_json(F.col("_body")), "$.amount", "variant"))
     amount = F.when(_non_finite(amount) & (F.coalesce(token_type, F.lit("")) == "STRING"), F.lit(None)).otherwise(amount)
-    fields = [F.col(f"_d.{name}").alias(name) for name in S.WIRE_FIELDS if name != "amount"]
-    out = parsed.select(*keep, *fields[:4], amount.cast("double").alias("amount"), fields[4])
+    out = parsed.select(*keep, *[F.col(n) for n in S.WIRE_FIELDS[:4]], amount.cast("double").alias("amount"), "location")
     return out.withColumn("event_time", parse_iso_event_time("timestamp"))
 
 
@@ -80,11 +84,25 @@ def accepted_messages(parsed: DataFrame) -> DataFrame:
     return classify(parsed).filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Spread raw messages over the cluster's cores before JSON parsing when
+    the scan yields fewer partitions than cores (a file whose single row
+    group cannot be split would otherwise be parsed by one task).  Large
+    inputs already scan as many partitions and are left as they are;
+    streaming frames too."""
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def classified_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Parsed messages with their raw body (as ``value`` text) and
     ``reject_reason``; parse once, then split into accepted and rejected."""
     keep = [c for c in MESSAGE_KEY if c in raw.columns]
-    src = raw.select(*keep, F.col(value_col).cast("string").alias("value"))
+    src = spread_for_parsing(raw.select(*keep, F.col(value_col).cast("string").alias("value")))
     return classify(parse_messages(src, "value", keep + ["value"]))
 
 

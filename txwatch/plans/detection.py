@@ -124,9 +124,12 @@ def append_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the detected alerts into a fresh alert store twice (the second
     time as a replay) and return the store: one row per alert identity."""
     store = TableStore(spark, new_run_folder(spark, "alert-store"))
-    detected = rules.detect_fraud(_accepted(spark, data_dir), keep=ingest.ORDER_COLUMNS)
-    merge_alerts(store, detected)
-    merge_alerts(store, detected)
+    detected = rules.detect_fraud(_accepted(spark, data_dir), keep=ingest.ORDER_COLUMNS).persist()
+    try:
+        merge_alerts(store, detected)
+        merge_alerts(store, detected)
+    finally:
+        detected.unpersist()
     return store.read("fraud_alerts", S.DETECTED_ALERT_SCHEMA).select(
         "alert_id", "user_id", "transaction_id", "fraud_type", "window_start"
     )
