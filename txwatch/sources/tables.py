@@ -3,8 +3,8 @@
 A data folder holds one Parquet location per table (``<dir>/<name>.parquet``).
 Jobs that write keep their output in a :class:`TableStore`: one folder per
 table under a root on shared storage, optionally layered over read-only seed
-locations that hold the table's earlier rows.  Appends add files; nothing is
-rewritten in place.
+locations that hold the table's earlier rows.  Appends add folders; nothing
+is rewritten in place.
 """
 
 from __future__ import annotations
@@ -77,8 +77,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 class TableStore:
     """Tables kept as Parquet folders under ``root``.
 
-    ``seeds`` maps a table name to read-only locations holding its earlier
-    rows; a read sees the seeds plus everything appended under ``root``.
+    Every append writes a new ``batch=<id>`` folder inside the table's
+    folder, so an append never touches earlier files and the rows of one
+    append can be read back on their own.  ``seeds`` maps a table name to
+    read-only locations holding its earlier rows; a read sees the seeds plus
+    everything appended under ``root``.
     """
 
     spark: SparkSession
@@ -94,21 +97,25 @@ class TableStore:
         written it yet, so that reads never fail on a missing path."""
         if name in self._created:
             return
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("append").parquet(self.path(name))
+        self.spark.createDataFrame([], schema).write.mode("append").parquet(f"{self.path(name)}/batch=init")
         self._created.add(name)
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """The seeds and every appended batch.  Each location is scanned on
+        its own, as the seeds are plain files and the store's folder holds
+        batch folders."""
         self.ensure(name, schema)
-        return read_table(self.spark, *self.seeds.get(name, []), self.path(name), schema=schema)
+        out = read_table(self.spark, self.path(name), schema=schema)
+        for seed in self.seeds.get(name, []):
+            out = read_table(self.spark, seed, schema=schema).unionByName(out)
+        return out
 
-    def append(self, name: str, df: DataFrame, schema: T.StructType) -> None:
+    def append(self, name: str, df: DataFrame, schema: T.StructType) -> str:
+        """Write ``df`` as one new batch of the table; returns its folder."""
         self.ensure(name, schema)
-        conform(df, schema).write.mode("append").parquet(self.path(name))
-
-    def overwrite(self, name: str, df: DataFrame, schema: T.StructType) -> None:
-        conform(df, schema).write.mode("overwrite").parquet(self.path(name))
-        self._created.add(name)
+        folder = f"{self.path(name)}/batch={uuid.uuid4().hex}"
+        conform(df, schema).write.mode("errorifexists").parquet(folder)
+        return folder
 
 
 def seeded_store(spark: SparkSession, data_dir: str, job: str, tables: list[str]) -> TableStore:
