@@ -31,7 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 from txwatch import schemas as S
 from txwatch.functions import alert_identity_id
 from txwatch.operators import ingest
-from txwatch.operators.rules import HIGH_VALUE_THRESHOLD, WINDOW_SIZE, WINDOW_SLIDE, high_value, high_value_details, travel_details
+from txwatch.operators.rules import (
+    HIGH_VALUE_THRESHOLD,
+    WINDOW_SIZE,
+    WINDOW_SLIDE,
+    high_value,
+    high_value_details,
+    travel_details,
+)
 from txwatch.sources import sinks
 from txwatch.sources.tables import TableStore, conform
 from txwatch.streaming.watermark import DELAY
