@@ -45,7 +45,9 @@ def parse_messages(raw: DataFrame, value_col: str = "value", keep: list[str] | N
     body = F.col(value_col).cast("string")
     # The generator makes the parsed fields real columns: filters on them
     # (validation) stay above it instead of being rewritten into a second
-    # parse of the body, so each body is parsed exactly once.
+    # parse of the body, so each body is parsed exactly once.  Naming the
+    # (default) parse mode keeps the optimizer from splitting the parse into
+    # one pruned parse per field.
     data = F.from_json(F.col("_body"), S.WIRE_SCHEMA, {"mode": "PERMISSIVE"})
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in S.WIRE_SCHEMA.fields])
     src = spread_for_parsing(raw).select(*keep, body.alias("_body"))
