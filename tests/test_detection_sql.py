@@ -7,7 +7,7 @@ from txwatch.plans import detection as D
 
 QUERIES = [
     "high_value_alerts", "multi_location_windows", "multi_location_tumbling", "impossible_travel_alerts",
-    "impossible_travel_tumbling_alerts", "backfill_detection", "missing_alert_audit",
+    "impossible_travel_tumbling_alerts", "backfill_detection", "missing_alert_audit", "watermark_dropped_rows",
 ]
 
 

@@ -9,40 +9,14 @@ from pyspark.sql import types as T
 
 from txwatch import schemas as S
 from txwatch.operators import ingest, rules
+from txwatch.plans.ingest import PARSED_MESSAGES_SQL
 from txwatch.sources import sinks
 from txwatch.sources.tables import TableStore, new_run_folder, read_alerts, read_ledger, read_messages
 from txwatch.streaming import watermark
 
-# Accepted messages, stated in DuckDB SQL: JSON objects whose id, user and
-# ISO-8601 time are present and whose amount is a finite JSON number or
-# absent.
-ACCEPTED_MESSAGES_SQL = r"""
-WITH bodies AS (
-    SELECT msg_partition, msg_offset, broker_time,
-           CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS b
-    FROM tx_messages
-), fields AS (
-    SELECT msg_partition, msg_offset, broker_time,
-           CASE WHEN json_type(b, '$.transaction_id') = 'VARCHAR' THEN b ->> '$.transaction_id' END AS transaction_id,
-           CASE WHEN json_type(b, '$.user_id') = 'VARCHAR' THEN b ->> '$.user_id' END AS user_id,
-           CASE WHEN json_type(b, '$.timestamp') = 'VARCHAR' THEN b ->> '$.timestamp' END AS timestamp,
-           CASE WHEN json_type(b, '$.merchant_category') = 'VARCHAR' THEN b ->> '$.merchant_category' END
-               AS merchant_category,
-           CASE WHEN json_type(b, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'INTEGER')
-                THEN (b ->> '$.amount')::DOUBLE END AS amount,
-           CASE WHEN json_type(b, '$.location') = 'VARCHAR' THEN b ->> '$.location' END AS location
-    FROM bodies
-), accepted AS (
-    SELECT *, CASE WHEN regexp_full_match(timestamp,
-                  '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
-              THEN try_cast(timestamp AS TIMESTAMPTZ) END AS event_time
-    FROM fields
-)
-"""
-_ACCEPTED = (
-    "accepted WHERE transaction_id IS NOT NULL AND user_id IS NOT NULL AND event_time IS NOT NULL"
-    " AND (amount IS NULL OR isfinite(amount))"
-)
+# Accepted messages in DuckDB SQL: the parsed messages with no reject reason.
+ACCEPTED_MESSAGES_SQL = PARSED_MESSAGES_SQL
+_ACCEPTED = "outcomes WHERE reject_reason IS NULL"
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +171,24 @@ def missing_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.missing_alerts(read_ledger(spark, data_dir), read_alerts(spark, data_dir))
 
 
+WATERMARK_DROPPED_ROWS_SQL = ACCEPTED_MESSAGES_SQL + f"""
+, acc AS (
+    SELECT *, time_bucket(INTERVAL 1 HOUR, broker_time) AS batch FROM {_ACCEPTED}
+), marks AS (
+    SELECT batch, max(max(event_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - INTERVAL 2 MINUTE AS watermark
+    FROM acc GROUP BY batch
+), placed AS (
+    SELECT a.*, m.watermark, time_bucket(INTERVAL 5 MINUTE, a.event_time) AS s0 FROM acc a JOIN marks m USING (batch)
+)
+SELECT msg_partition, msg_offset, transaction_id, user_id, event_time,
+       ((s0 + INTERVAL 5 MINUTE <= watermark)::INTEGER + (s0 + INTERVAL 10 MINUTE <= watermark)::INTEGER)
+           AS windows_missed,
+       (epoch_us(watermark) - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM placed WHERE s0 + INTERVAL 5 MINUTE <= watermark
+"""
+
+
 def watermark_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages too late for one or both of their travel windows
     when replayed one broker hour per micro-batch."""
