@@ -30,11 +30,13 @@ def test_validation_inserts_clean_rows_once(spark):
 def test_validation_job_writes_its_reports(spark):
     folder = data_dir("sf0.01")
     store = seeded_store(spark, folder, "test-validation-run", [S.VALIDATED])
-    inserted = jobs.run_validation(store, read_ledger(spark, folder), read_alerts(spark, folder))
-    recon = spark.read.json(store.path("reconciliation_report")).collect()[0]
+    inserted, reports_at = jobs.run_validation(store, read_ledger(spark, folder), read_alerts(spark, folder))
+    recon = spark.read.json(f"{reports_at}/reconciliation_report").collect()[0]
     assert recon["inserted"] == inserted.count()
-    assert spark.read.json(store.path("fraud_by_merchant")).count() > 0
-    assert spark.read.json(store.path("clean_summary")).filter(F.col("is_total")).count() == 1
+    assert spark.read.json(f"{reports_at}/fraud_by_merchant").count() > 0
+    assert spark.read.json(f"{reports_at}/clean_summary").filter(F.col("is_total")).count() == 1
+    again, _ = jobs.run_validation(store, read_ledger(spark, folder), read_alerts(spark, folder))
+    assert again.count() == 0
 
 
 def test_csv_exports_read_back(spark):

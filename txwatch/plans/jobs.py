@@ -3,6 +3,8 @@ analytical report."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,25 +29,29 @@ def validate(store: TableStore, ledger: DataFrame, alerts: DataFrame) -> tuple[D
     return inserted, seen.get["n"]
 
 
-def run_validation(store: TableStore, ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def run_validation(store: TableStore, ledger: DataFrame, alerts: DataFrame) -> tuple[DataFrame, str]:
     """One validation run: insert clean rows, then write the clean-amount
-    summary, the reconciliation report (with pass or fail) and fraud by
-    merchant category over the updated tables.  Safe to repeat."""
+    summary, the reconciliation report (with pass or fail and the inserted
+    count) and fraud by merchant category over the updated tables, in a new
+    folder of the store's ``runs``.  Safe to repeat: a second run inserts
+    nothing.  Returns the inserted rows and the run's report folder."""
     inserted, count = validate(store, ledger, alerts)
     validated = store.read(S.VALIDATED, S.LEDGER_SCHEMA)
-    reports.clean_summary(ledger, alerts).coalesce(1).write.mode("overwrite").json(store.path("clean_summary"))
+    folder = f"{store.path('runs')}/{uuid.uuid4().hex}"
+    reports.clean_summary(ledger, alerts).coalesce(1).write.json(f"{folder}/clean_summary")
     recon = reconcile.etl_reconciliation(ledger, alerts, validated).withColumn("inserted", F.lit(count))
-    recon.coalesce(1).write.mode("overwrite").json(store.path("reconciliation_report"))
+    recon.coalesce(1).write.json(f"{folder}/reconciliation_report")
     by_merchant = reports.fraud_transactions_by_category(ledger, alerts)
-    by_merchant.coalesce(1).write.mode("overwrite").json(store.path("fraud_by_merchant"))
-    return inserted
+    by_merchant.coalesce(1).write.json(f"{folder}/fraud_by_merchant")
+    return inserted, folder
 
 
 def validation_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run validation over the stored tables (the validated table layered
     over the stored one); returns the rows it inserted."""
     store = seeded_store(spark, data_dir, "validation", [S.VALIDATED])
-    return run_validation(store, read_ledger(spark, data_dir), read_alerts(spark, data_dir))
+    inserted, _ = run_validation(store, read_ledger(spark, data_dir), read_alerts(spark, data_dir))
+    return inserted
 
 
 MERCHANT_CSV_SCHEMA = T.StructType(

@@ -3,18 +3,17 @@
 Each query has its own checkpoint and writes through ``foreachBatch`` into
 its own folder of the store (concurrent writers never share a folder):
 
-* ledger: rejected messages to ``quarantine/batch_id=<id>`` (overwritten on a
-  replay of the same batch) and new transactions to ``ledger``, first arrival
+* ledger: rejected messages to ``quarantine``, tagged with their batch id and
+  stored once per batch, and new transactions to ``ledger``, first arrival
   winning, by insert-if-absent;
 * high value: one alert per transaction id into ``alerts_high_value``, by
   insert-if-absent on the alert id (a resent transaction arrives in a later
   batch and finds its alert stored);
 * travel: a stateful aggregation per (window, user) under an event-time
   watermark, emitted in append mode when the watermark passes the window's
-  end, one alert per member message into ``alerts_travel/batch_id=<id>``.
-  A window is emitted exactly once, so every alert identity comes from one
-  batch; overwriting the batch's folder makes a replay harmless without
-  reading the store.
+  end, one alert per member message into ``alerts_travel``.  A window is
+  emitted exactly once, so every alert identity comes from one batch, and
+  storing each batch's alerts once (by batch id) makes a replay harmless.
 
 Alert ids are deterministic hashes of (fraud_type, transaction_id,
 window_start), so a restart or a replayed micro-batch stores nothing twice.
@@ -26,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txwatch import schemas as S
@@ -47,6 +47,9 @@ QUARANTINE = "quarantine"
 HIGH_VALUE_ALERTS = "alerts_high_value"
 TRAVEL_ALERTS = "alerts_travel"
 ORDER = ingest.ORDER_COLUMNS
+_BATCH_ID = T.StructField("batch_id", T.LongType())
+QUARANTINE_STORE_SCHEMA = T.StructType(S.QUARANTINE_SCHEMA.fields + [_BATCH_ID])
+TRAVEL_STORE_SCHEMA = T.StructType(S.DETECTED_ALERT_SCHEMA.fields + [_BATCH_ID])
 
 
 def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +59,7 @@ def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         return
     classified = ingest.classified_messages(batch).persist()
     try:
-        sinks.overwrite_batch(ingest.rejected(classified), store.path(QUARANTINE), batch_id)
+        sinks.append_once_per_batch(store, QUARANTINE, ingest.rejected(classified), batch_id, QUARANTINE_STORE_SCHEMA)
         rows = ingest.to_ledger_rows(ingest.accepted(classified), keep=ORDER)
         first = sinks.first_per_key(rows, ["transaction_id"], ORDER)
         sinks.insert_if_absent(store, S.LEDGER, first, ["transaction_id"], S.LEDGER_SCHEMA, returning=False)
@@ -120,7 +123,7 @@ def _store_travel(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         "user_id", "transaction_id", F.lit(S.IMPOSSIBLE_TRAVEL).alias("fraud_type"), "window_start",
         F.current_timestamp().alias("detection_time"), travel_details().alias("details"), *ORDER,
     )
-    sinks.overwrite_batch(_one_per_identity(alerts), store.path(TRAVEL_ALERTS), batch_id)
+    sinks.append_once_per_batch(store, TRAVEL_ALERTS, _one_per_identity(alerts), batch_id, TRAVEL_STORE_SCHEMA)
 
 
 def start_ledger_query(stream: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
@@ -163,7 +166,7 @@ def stored_alerts(store: TableStore, tables: list[str]) -> DataFrame:
     out = None
     for t in tables:
         if t == TRAVEL_ALERTS:
-            df = sinks.read_batches(store.spark, store.path(t), S.DETECTED_ALERT_SCHEMA)
+            df = store.read(t, TRAVEL_STORE_SCHEMA).select(*S.DETECTED_ALERT_SCHEMA.names)
         else:
             df = store.read(t, S.DETECTED_ALERT_SCHEMA)
         out = df if out is None else out.unionByName(df)
@@ -172,4 +175,4 @@ def stored_alerts(store: TableStore, tables: list[str]) -> DataFrame:
 
 def stored_quarantine(store: TableStore) -> DataFrame:
     """All quarantined messages across micro-batches."""
-    return sinks.read_batches(store.spark, store.path(QUARANTINE), S.QUARANTINE_SCHEMA)
+    return store.read(QUARANTINE, QUARANTINE_STORE_SCHEMA).select(*S.QUARANTINE_SCHEMA.names)
