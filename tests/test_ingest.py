@@ -158,3 +158,16 @@ def test_ledger_by_date_partitions(spark):
     assert out.drop("event_date").exceptAll(led).count() == 0
     bad = out.filter(F.col("event_date") != F.to_date(F.col("event_time")))
     assert bad.count() == 0
+
+
+def test_bounded_and_shuffled_absence_agree(spark):
+    from txwatch.sources.sinks import absent_from
+
+    target = spark.read.parquet(data_dir("odd") + "/ledger.parquet").select("transaction_id")
+    held = [r.transaction_id for r in target.limit(3).collect()]
+    # Candidate keys: some the target holds, one it lacks, a NULL and a blank.
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(held + ["t-absent", None, ""])], "transaction_id string, n int")
+    want = sorted(map(tuple, absent_from(rows, target, ["transaction_id"]).collect()), key=str)
+    got = sorted(map(tuple, absent_from(rows, target, ["transaction_id"], bounded=True).collect()), key=str)
+    assert got == want
+    assert {r[0] for r in got} >= {"t-absent", None} and not set(held) & {r[0] for r in got}

@@ -37,3 +37,15 @@ def test_joins_prune_and_filter(spark, job):
     assert "details" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "IsNotNull(transaction_id)" in plan
+
+
+def test_small_insert_probes_target_without_shuffling_it(spark):
+    from txwatch.sources.sinks import absent_from
+
+    target = spark.read.parquet(data_dir("sf0.001") + "/ledger.parquet")
+    rows = spark.createDataFrame([("t-new",), ("t-other",)], "transaction_id string")
+    plan = _plan(absent_from(rows, target, ["transaction_id"], bounded=True))
+    assert "BroadcastExchange" in plan
+    # The only shuffles are of the rows and of the target keys that matched
+    # them; the target's scan feeds the broadcast semi join directly.
+    assert "LeftSemi" in plan and "LeftAnti" in plan

@@ -62,7 +62,9 @@ def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         sinks.append_once_per_batch(store, QUARANTINE, ingest.rejected(classified), batch_id, QUARANTINE_STORE_SCHEMA)
         rows = ingest.to_ledger_rows(ingest.accepted(classified), keep=ORDER)
         first = sinks.first_per_key(rows, ["transaction_id"], ORDER)
-        sinks.insert_if_absent(store, S.LEDGER, first, ["transaction_id"], S.LEDGER_SCHEMA, returning=False)
+        sinks.insert_if_absent(
+            store, S.LEDGER, first, ["transaction_id"], S.LEDGER_SCHEMA, returning=False, probe_small=True
+        )
     finally:
         classified.unpersist()
 
@@ -84,7 +86,8 @@ def high_value_batch(store: TableStore, batch: DataFrame, threshold: float) -> N
         high_value_details().alias("details"), *ORDER,
     )
     sinks.insert_if_absent(
-        store, HIGH_VALUE_ALERTS, _one_per_identity(hits), ["alert_id"], S.DETECTED_ALERT_SCHEMA, returning=False
+        store, HIGH_VALUE_ALERTS, _one_per_identity(hits), ["alert_id"], S.DETECTED_ALERT_SCHEMA, returning=False,
+        probe_small=True,
     )
 
 
