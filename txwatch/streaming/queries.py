@@ -9,16 +9,19 @@ its own folder of the store (concurrent writers never share a folder):
 * high value: one alert per transaction id into ``alerts_high_value``, by
   insert-if-absent on the alert id (a resent transaction arrives in a later
   batch and finds its alert stored);
-* travel: a stateful aggregation per (window, user) under an event-time
-  watermark, emitted in append mode when the watermark passes the window's
-  end, one alert per member message into ``alerts_travel``.  A window is
-  emitted exactly once, so every alert identity comes from one batch, and
-  storing each batch's alerts once (by batch id) makes a replay harmless.
+* travel: a stateful aggregation per (window, user, transaction id) under
+  an event-time watermark, emitted in append mode when the watermark passes
+  the window's end; the micro-batch then keeps the windows with more than
+  one location and stores one alert per transaction into
+  ``alerts_travel``.  A window is emitted exactly once, so every alert
+  identity comes from one batch, and storing each batch's alerts once (by
+  batch id) makes a replay harmless.
 
 Alert ids are deterministic hashes of (fraud_type, transaction_id,
 window_start), so a restart or a replayed micro-batch stores nothing twice.
-The travel state holds each open window's member list; the window bounds it
-in time, and the watermark evicts it.
+The travel state holds one row per (window, user, transaction id): the
+id's earliest message and its locations; the watermark evicts a window's
+rows when it emits them.
 """
 
 from __future__ import annotations
@@ -92,23 +95,29 @@ def high_value_batch(store: TableStore, batch: DataFrame, threshold: float) -> N
 
 
 def travel_windows(stream: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
-    """Per (window, user) under the watermark: distinct locations and member
-    messages; only windows with more than one location."""
+    """Per (window, user, transaction id) under the watermark: the id's
+    earliest message in the window and the locations its messages show.
+
+    The state holds one small row per transaction in each open window, so a
+    heavy user's window is spread over many state keys instead of one
+    growing list.  All keys of a window are emitted in the micro-batch whose
+    watermark passes the window's end, where :func:`travel_batch` decides
+    which windows show more than one location.
+    """
     acc = ingest.accepted(ingest.classified_messages(stream))
-    members = F.collect_list(F.struct(*ORDER, "transaction_id"))
     return (
         acc.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size, slide or size).alias("window"), "user_id")
-        .agg(F.collect_set("location").alias("locations"), members.alias("members"))
-        .filter(F.size("locations") > 1)
+        .groupBy(F.window("event_time", size, slide or size).alias("window"), "user_id", "transaction_id")
+        .agg(F.collect_set("location").alias("locations"), F.min(F.struct(*ORDER)).alias("first"))
     )
 
 
 def travel_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Store one IMPOSSIBLE_TRAVEL alert per member of each emitted window.
+    """Store one IMPOSSIBLE_TRAVEL alert per transaction of each emitted
+    window with more than one location.
 
-    The emitted windows are cached first: the check for an empty batch and
-    the insert would otherwise each rerun the micro-batch's aggregation."""
+    The emitted rows are cached first: the check for an empty batch, the
+    flagged windows and the alerts each read them."""
     batch = batch.persist()
     try:
         if not batch.isEmpty():
@@ -118,10 +127,20 @@ def travel_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 
 
 def _store_travel(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    hits = batch.select(
-        "user_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        F.array_sort("locations").alias("locations"), F.explode("members").alias("m"),
-    ).select("user_id", "window_start", "window_end", "locations", "m.*")
+    keys = ["window", "user_id"]
+    # Distinct (window, user, location) first, so each window's list is as
+    # long as its number of locations, not of transactions.
+    located = batch.select(*keys, F.explode("locations").alias("location")).distinct()
+    flagged = (
+        located.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("location")).alias("window_locations"))
+        .filter(F.col("_n") > 1)
+        .drop("_n")
+    )
+    hits = batch.join(flagged, keys).select(
+        "user_id", "transaction_id", F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"), F.col("window_locations").alias("locations"), "first.*",
+    )
     alerts = hits.select(
         "user_id", "transaction_id", F.lit(S.IMPOSSIBLE_TRAVEL).alias("fraud_type"), "window_start",
         F.current_timestamp().alias("detection_time"), travel_details().alias("details"), *ORDER,
