@@ -126,3 +126,33 @@ def test_alert_store_merge_is_idempotent(spark, e3):
                                                                     F.col("window_start"))
     assert ids.count() == first == ids.select("alert_id").distinct().count()
     assert ids.select("fraud_type", "transaction_id", "window_start").distinct().count() == first
+
+
+def test_heavy_user_window_alerts_every_transaction_once(spark, tmp_path):
+    # Made-up heavy user: forty transactions within four minutes, one from
+    # another country, every fifth sent twice and a few without a location.
+    def msg(i, batch, tid, user, loc, minute):
+        body = {"transaction_id": tid, "user_id": user, "timestamp": f"2024-01-01T10:{minute:02d}:00Z",
+                "merchant_category": "Grocery", "amount": 10.0, "location": loc}
+        broker = dt.datetime(2024, 1, 1, 11 + batch) + dt.timedelta(milliseconds=i)
+        return (i, 0, broker, json.dumps(body))
+
+    rows = []
+    for n in range(40):
+        loc = "UK" if n == 7 else (None if n % 10 == 3 else "USA")
+        for _ in range(2 if n % 5 == 0 else 1):
+            rows.append(msg(len(rows), 0, f"h{n:02d}", "user-h", loc, 1 + n % 4))
+    # A later event in the next batch moves the watermark past both windows.
+    rows.append(msg(len(rows), 1, "d1", "user-d", "USA", 30))
+    folder = str(tmp_path / "heavy")
+    _write_tables(spark, folder, rows)
+    store = streams.run_detection(spark, folder, "test-heavy", (streams.TRAVEL_QUERY,))
+    stored = Q.stored_alerts(store, [Q.TRAVEL_ALERTS]).collect()
+    got = {(r.transaction_id, r.window_start.strftime("%H:%M"), r.user_id, tuple(json.loads(r.details)["locations"]))
+           for r in stored}
+    want = {(f"h{n:02d}", w, "user-h", ("UK", "USA")) for n in range(40) for w in ("09:55", "10:00")}
+    assert got == want and len(stored) == len(want)
+    acc = ingest.accepted(ingest.classified_messages(spark.read.parquet(f"{folder}/tx_messages.parquet")))
+    batch = {(r.transaction_id, r.window_start.strftime("%H:%M"), r.user_id)
+             for r in watermark.replayed_travel_alerts(acc).collect()}
+    assert batch == {g[:3] for g in got}
