@@ -158,6 +158,18 @@ def test_ledger_by_date_partitions(spark):
     assert out.drop("event_date").exceptAll(led).count() == 0
     bad = out.filter(F.col("event_date") != F.to_date(F.col("event_time")))
     assert bad.count() == 0
+    # Each task writes a contiguous run of dates: about one file per task
+    # plus one per date boundary, never one per (task, date).
+    files = out.select(F.input_file_name()).distinct().count()
+    dates = out.select("event_date").distinct().count()
+    assert files <= int(spark.conf.get("spark.sql.shuffle.partitions")) + dates
+
+
+def test_ledger_by_date_keeps_odd_rows(spark):
+    folder = data_dir("odd")
+    out = plans.write_ledger_by_date(spark, folder)
+    led = read_ledger(spark, folder)
+    assert out.drop("event_date").exceptAll(led).count() == 0 and led.exceptAll(out.drop("event_date")).count() == 0
 
 
 def test_bounded_and_shuffled_absence_agree(spark):
