@@ -9,7 +9,7 @@ from txwatch import schemas as S
 from txwatch.operators import reports
 from txwatch.plans import jobs
 from txwatch.plans import reports as R
-from txwatch.sources.tables import read_alerts, read_ledger, read_validated, seeded_store
+from txwatch.sources.tables import TableStore, new_run_folder, read_alerts, read_ledger, read_validated, seeded_store
 
 
 def test_validation_inserts_clean_rows_once(spark):
@@ -71,3 +71,21 @@ def test_report_documents(spark):
     rep = jobs.analytical_report_job(spark, folder).collect()[0]
     assert len(rep["status_distribution"]) == 3 and len(rep["category_scorecard"]) <= 6
     assert len(rep["high_risk_users"]) <= 10
+
+
+def test_batches_are_stored_once_and_found_by_folder(spark):
+    from pyspark.sql import types as T
+
+    from txwatch.sources.sinks import append_once_per_batch
+
+    schema = T.StructType([T.StructField("x", T.LongType()), T.StructField("batch_id", T.LongType())])
+    store = TableStore(spark, new_run_folder(spark, "test-batches"))
+    rows = spark.range(3).withColumnRenamed("id", "x")
+    # Batches 1 and 2 are replayed; batch 12 must not be taken for batch 1.
+    for batch_id in (1, 2, 1, 12, 2):
+        append_once_per_batch(store, "t", rows, batch_id, schema)
+    counts = {r.batch_id: r["count"] for r in store.read("t", schema).groupBy("batch_id").count().collect()}
+    assert counts == {1: 3, 2: 3, 12: 3}
+    tagged = store.read_tagged("t", schema, "b1-")
+    assert {r.batch_id for r in tagged.collect()} == {1}
+    assert "StartsWith(batch" in tagged._jdf.queryExecution().executedPlan().toString()

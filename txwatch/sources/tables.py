@@ -110,13 +110,24 @@ class TableStore:
             out = read_table(self.spark, seed, schema=schema).unionByName(out)
         return out
 
-    def append(self, name: str, df: DataFrame, schema: T.StructType) -> str:
-        """Write ``df`` as one new batch of the table; returns its folder."""
+    def append(self, name: str, df: DataFrame, schema: T.StructType, tag: str = "") -> str:
+        """Write ``df`` as one new batch of the table; returns its folder.
+        A ``tag`` starts the batch folder's name, so :meth:`read_tagged`
+        can find the batch again without opening the table's other files."""
         self.ensure(name, schema)
-        folder = f"{self.path(name)}/batch={uuid.uuid4().hex}"
+        folder = f"{self.path(name)}/batch={tag}{uuid.uuid4().hex}"
         conform(df, schema).write.mode("errorifexists").parquet(folder)
         return folder
 
+    def read_tagged(self, name: str, schema: T.StructType, tag: str) -> DataFrame:
+        """The rows of this store's batches appended with ``tag``.  The tag
+        is matched on the folder name, so other batches' files are pruned
+        before the scan."""
+        self.ensure(name, schema)
+        with_batch = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+        rows = self.spark.read.schema(with_batch).parquet(self.path(name))
+        return conform(rows.filter(F.col("batch").startswith(tag)), schema)
+
 
 def seeded_store(spark: SparkSession, data_dir: str, job: str, tables: list[str]) -> TableStore:
     """A fresh store for one job run whose tables start from the data
