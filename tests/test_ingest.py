@@ -183,3 +183,16 @@ def test_bounded_and_shuffled_absence_agree(spark):
     got = sorted(map(tuple, absent_from(rows, target, ["transaction_id"], bounded=True).collect()), key=str)
     assert got == want
     assert {r[0] for r in got} >= {"t-absent", None} and not set(held) & {r[0] for r in got}
+
+
+def test_broadcast_check_bounds_keys_and_bytes(spark, monkeypatch):
+    from txwatch.sources import sinks
+
+    rows = spark.createDataFrame([("k" * 40,), ("k" * 10,), (None,)], "transaction_id string")
+    assert sinks._keys_fit_broadcast(rows, ["transaction_id"])
+    monkeypatch.setattr(sinks, "BROADCAST_KEY_BYTES", 49)
+    assert not sinks._keys_fit_broadcast(rows, ["transaction_id"])
+    monkeypatch.setattr(sinks, "BROADCAST_KEY_BYTES", 50)
+    monkeypatch.setattr(sinks, "BROADCAST_KEY_LIMIT", 2)
+    assert not sinks._keys_fit_broadcast(rows, ["transaction_id"])
+    assert sinks._keys_fit_broadcast(spark.createDataFrame([], "transaction_id string"), ["transaction_id"])
