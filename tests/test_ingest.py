@@ -196,3 +196,23 @@ def test_broadcast_check_bounds_keys_and_bytes(spark, monkeypatch):
     monkeypatch.setattr(sinks, "BROADCAST_KEY_LIMIT", 2)
     assert not sinks._keys_fit_broadcast(rows, ["transaction_id"])
     assert sinks._keys_fit_broadcast(spark.createDataFrame([], "transaction_id string"), ["transaction_id"])
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_times_do_not_depend_on_the_session_zone(spark, zone):
+    from txwatch.functions.columns import iso_utc_text, parse_iso_event_time
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    # The second falls into the hour that New York skips.
+    rows = [("2024-03-01T10:00:00",), ("2024-03-10T02:30:00.5Z",), ("2024-03-10T02:30:00+05:30",)]
+    got = session.createDataFrame(rows, "t string").select(iso_utc_text(parse_iso_event_time("t"))).collect()
+    assert [r[0] for r in got] == [
+        "2024-03-01T10:00:00.000000Z", "2024-03-10T02:30:00.500000Z", "2024-03-09T21:00:00.000000Z",
+    ]
+
+
+def test_single_quoted_bodies_are_malformed(spark):
+    # A made-up body that is no valid JSON.
+    raw = spark.createDataFrame([("{'transaction_id': 't1', 'user_id': 'u1'}",)], "value string")
+    assert ingest.classify(ingest.parse_messages(raw, keep=[])).first()["reject_reason"] == "malformed"

@@ -17,6 +17,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # ISO-8601 date-time with seconds, an optional fraction and an optional
 # zone suffix: Z, +hh:mm or -hh:mm.  No suffix means UTC.
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 
@@ -29,7 +30,8 @@ def parse_iso_event_time(text: Column | str) -> Column:
     out-of-range fields such as 30 February, gives NULL rather than an error.
     """
     text = _col(text)
-    return F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
+    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 
 def _micros(ts: Column | str) -> Column:
@@ -64,10 +66,10 @@ def iso_utc_text(ts: Column | str) -> Column:
     """An instant as ISO-8601 UTC text with microseconds and a Z suffix,
     independent of the session time zone."""
     m = _micros(ts)
-    secs = m - F.pmod(m, F.lit(MICROS_PER_SECOND))
-    # The UTC wall clock, as a zoneless timestamp, so formatting applies no zone.
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.timestamp_micros(secs).cast("timestamp_ntz"))
-    whole = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    secs = ((m - F.pmod(m, F.lit(MICROS_PER_SECOND))) / MICROS_PER_SECOND).cast("decimal(18,6)")
+    # The UTC wall clock as the epoch plus an interval, both zoneless, and as text directly: formatting it would go through the session zone.
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
+    whole = F.translate(wall.cast("string"), " ", "T")
     frac = F.lpad(F.pmod(m, F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0")
     return F.concat(whole, F.lit("."), frac, F.lit("Z"))
 

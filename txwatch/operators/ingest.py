@@ -48,9 +48,9 @@ def parse_messages(raw: DataFrame, value_col: str = "value", keep: list[str] | N
     # parse of the body, so each body is parsed exactly once.  Naming the
     # (default) parse mode keeps the optimizer from splitting the parse into
     # one pruned parse per field.
-    data = F.from_json(F.col("_body"), S.WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+    data = F.from_json(F.col("_body"), S.WIRE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in S.WIRE_SCHEMA.fields])
-    src = spread_for_parsing(raw).select(*keep, body.alias("_body"))
+    src = raw.select(*keep, body.alias("_body"))
     parsed = src.select(*keep, "_body", F.inline(F.array(F.coalesce(data, nulls))))
     amount = F.col("amount")
     # Spark reads a quoted "NaN" or "Infinity" as a number; only a non-finite
@@ -86,25 +86,11 @@ def accepted_messages(parsed: DataFrame) -> DataFrame:
     return classify(parsed).filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Spread raw messages over the cluster's cores before JSON parsing when
-    the scan yields fewer partitions than cores (a file whose single row
-    group cannot be split would otherwise be parsed by one task).  Large
-    inputs already scan as many partitions and are left as they are;
-    streaming frames too."""
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
-
-
 def classified_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Parsed messages with their raw body (as ``value`` text) and
     ``reject_reason``; parse once, then split into accepted and rejected."""
     keep = [c for c in MESSAGE_KEY if c in raw.columns]
-    src = spread_for_parsing(raw.select(*keep, F.col(value_col).cast("string").alias("value")))
+    src = raw.select(*keep, F.col(value_col).cast("string").alias("value"))
     return classify(parse_messages(src, "value", keep + ["value"]))
 
 

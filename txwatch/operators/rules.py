@@ -9,9 +9,8 @@
   per flagged window.  No distance or speed is involved.
 
 Batch detection never gathers a window's transactions into one list: it
-finds the flagged (user, window) keys from the distinct (user, window,
-location) triples, which partial aggregation shrinks before the shuffle, and
-joins them back to the rows.  A user who sends a large share of all traffic
+finds the flagged (user, window) keys from their sets of locations, which
+partial aggregation shrinks before the shuffle, and joins them back to the rows.  A user who sends a large share of all traffic
 then costs a skewed join partition, which adaptive execution splits, rather
 than one huge in-memory list.
 """
@@ -59,17 +58,14 @@ def flagged_windows(windowed: DataFrame) -> DataFrame:
     """(user_id, window_start, window_end, locations) for every user window
     with more than one distinct non-NULL location; locations sorted.
 
-    The list is built from distinct (window, location) pairs, so it is as
-    long as the number of distinct locations, not of rows.
+    The set of locations is reduced before the shuffle, so it costs one
+    exchange and is as long as the number of locations, not of rows.
     """
-    keys = ["user_id", "window_start", "window_end"]
-    located = windowed.filter(F.col("location").isNotNull()).select(*keys, "location")
-    distinct_locations = located.distinct()
+    locations = F.array_sort(F.collect_set("location"))
     return (
-        distinct_locations.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("location")).alias("locations"))
-        .filter(F.col("_n") > 1)
-        .drop("_n")
+        windowed.groupBy("user_id", "window_start", "window_end")
+        .agg(locations.alias("locations"))
+        .filter(F.size("locations") > 1)
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txwatch.operators import audits, joins, reconcile, reports
-from txwatch.sources.tables import read_alerts, read_ledger, read_validated
+from txwatch.sources.tables import new_run_folder, read_alerts, read_ledger, read_validated
 
 
 def _la(spark: SparkSession, data_dir: str):
@@ -508,8 +508,11 @@ FROM totals, valid, fraud
 
 
 def etl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance check: ledger amount = fraud (per alert) + validated."""
-    return reconcile.etl_reconciliation(*_lav(spark, data_dir))
+    """Balance check: ledger amount = fraud (per alert) + validated.  Writes
+    the report to a run folder and returns it read back."""
+    folder = new_run_folder(spark, "reconciliation-report")
+    reconcile.etl_reconciliation(*_lav(spark, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 _FLAGGED = "ledger t WHERE EXISTS (SELECT 1 FROM fraud_alerts a WHERE a.transaction_id = t.transaction_id)"

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,13 +56,16 @@ def shared_work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     The cluster names it in ``spark.checkpoint.dir`` (or the application set
-    the context's checkpoint directory).  Where neither is set, as in a local
-    session, txwatch picks a folder under the SQL warehouse and registers it
+    the context's checkpoint directory).  Without either a cluster session
+    stops with an error, as output would scatter over local disks; in a local
+    session txwatch picks a folder under the SQL warehouse and registers it
     as the checkpoint directory, so ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_txwatch_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -119,6 +123,14 @@ class TableStore:
         conform(df, schema).write.mode("errorifexists").parquet(folder)
         return folder
 
+    def has_tagged(self, name: str, schema: T.StructType, tag: str) -> bool:
+        """Whether a batch appended with ``tag`` has committed files; lists
+        that batch's folders only and runs no job."""
+        try:
+            return bool(self.spark.read.schema(schema).parquet(f"{self.path(name)}/batch={tag}*").inputFiles())
+        except AnalysisException:
+            return False
+
     def read_tagged(self, name: str, schema: T.StructType, tag: str) -> DataFrame:
         """The rows of this store's batches appended with ``tag``.  The tag
         is matched on the folder name, so other batches' files are pruned

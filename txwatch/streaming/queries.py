@@ -128,15 +128,9 @@ def travel_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 
 def _store_travel(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     keys = ["window", "user_id"]
-    # Distinct (window, user, location) first, so each window's list is as
-    # long as its number of locations, not of transactions.
-    located = batch.select(*keys, F.explode("locations").alias("location")).distinct()
-    flagged = (
-        located.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("location")).alias("window_locations"))
-        .filter(F.col("_n") > 1)
-        .drop("_n")
-    )
+    # A set of location sets is as long as its number of locations allows, however many transactions a window has.
+    locations = F.array_sort(F.array_distinct(F.flatten(F.collect_set("locations"))))
+    flagged = batch.groupBy(*keys).agg(locations.alias("window_locations")).filter(F.size("window_locations") > 1)
     hits = batch.join(flagged, keys).select(
         "user_id", "transaction_id", F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"), F.col("window_locations").alias("locations"), "first.*",
