@@ -180,7 +180,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select("a", "b")
     )
     likely = stored(likely, "candidates")
-    texts = docs.join(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # A merge join at every size: the table of wanted ids grows with the collection.
+    texts = docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     texts = stored(texts, "candidate-texts")
     links = (
         likely.join(texts.toDF("a", "text_a"), "a")
