@@ -60,8 +60,9 @@ EXPECTED_TRAVEL = {
 }
 
 
-def test_late_row_joins_only_its_open_window(spark, e3):
-    store = streams.run_detection(spark, e3, "test-e3")
+@pytest.mark.parametrize("slot_hours", [1, 2, 24])
+def test_late_row_joins_only_its_open_window(spark, e3, slot_hours):
+    store = streams.run_detection(spark, e3, "test-e3", slot_hours=slot_hours)
     assert _travel(store) == EXPECTED_TRAVEL
     ledger = {r.transaction_id for r in spark.read.parquet(store.path(S.LEDGER)).collect()}
     assert ledger == {"a1", "a2", "b1", "b2", "c1", "c2", "d1", "d2"}
@@ -79,8 +80,8 @@ def test_batch_statement_agrees_with_stream(spark, e3):
 
 def test_restart_at_batch_boundary_gives_same_result(spark, e3, tmp_path):
     folder = str(tmp_path / "run")
-    streams.run_detection(spark, e3, "test-restart", slots=slice(0, 2), folder=folder)
-    store = streams.run_detection(spark, e3, "test-restart", slots=slice(2, None), folder=folder)
+    streams.run_detection(spark, e3, "test-restart", slots=slice(0, 2), folder=folder, slot_hours=1)
+    store = streams.run_detection(spark, e3, "test-restart", slots=slice(2, None), folder=folder, slot_hours=1)
     assert _travel(store) == EXPECTED_TRAVEL
     assert spark.read.parquet(store.path(S.LEDGER)).count() == 8
 

@@ -44,7 +44,7 @@ from txwatch.operators.rules import (
 )
 from txwatch.sources import sinks
 from txwatch.sources.tables import TableStore, conform
-from txwatch.streaming.watermark import DELAY
+from txwatch.streaming.watermark import DELAY, hourly_batch
 
 QUARANTINE = "quarantine"
 HIGH_VALUE_ALERTS = "alerts_high_value"
@@ -94,7 +94,9 @@ def high_value_batch(store: TableStore, batch: DataFrame, threshold: float) -> N
     )
 
 
-def travel_windows(stream: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
+def travel_windows(
+    stream: DataFrame, size: str, slide: str | None, delay: str, watermarks: DataFrame | None = None
+) -> DataFrame:
     """Per (window, user, transaction id) under the watermark: the id's
     earliest message in the window and the locations its messages show.
 
@@ -103,11 +105,21 @@ def travel_windows(stream: DataFrame, size: str, slide: str | None, delay: str)
     growing list.  All keys of a window are emitted in the micro-batch whose
     watermark passes the window's end, where :func:`travel_batch` decides
     which windows show more than one location.
+
+    A replay knows the watermark of every broker hour beforehand.  Given as
+    ``watermarks`` (batch, watermark; one row per hour), it decides which
+    messages are late, so the result does not depend on how many hours a
+    micro-batch holds.  Spark's own watermark, never ahead of it, closes
+    the windows.
     """
-    acc = ingest.accepted(ingest.classified_messages(stream))
+    acc = ingest.accepted(ingest.classified_messages(stream)).withWatermark("event_time", delay)
+    if watermarks is not None:
+        acc = acc.withColumn("batch", hourly_batch()).join(watermarks, "batch", "left")
+    windowed = acc.withColumn("window", F.window("event_time", size, slide or size))
+    if watermarks is not None:
+        windowed = windowed.filter(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
     return (
-        acc.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size, slide or size).alias("window"), "user_id", "transaction_id")
+        windowed.groupBy("window", "user_id", "transaction_id")
         .agg(F.collect_set("location").alias("locations"), F.min(F.struct(*ORDER)).alias("first"))
     )
 
@@ -167,9 +179,10 @@ def start_travel_query(
     size: str = WINDOW_SIZE,
     slide: str | None = WINDOW_SLIDE,
     delay: str = DELAY,
+    watermarks: DataFrame | None = None,
 ) -> StreamingQuery:
     return (
-        travel_windows(stream, size, slide, delay)
+        travel_windows(stream, size, slide, delay, watermarks)
         .writeStream.outputMode("append")
         .foreachBatch(lambda df, batch_id: travel_batch(store, df, batch_id))
         .option("checkpointLocation", checkpoint)
