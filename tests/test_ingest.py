@@ -172,7 +172,7 @@ def test_ledger_by_date_keeps_odd_rows(spark):
     assert out.drop("event_date").exceptAll(led).count() == 0 and led.exceptAll(out.drop("event_date")).count() == 0
 
 
-def test_bounded_and_shuffled_absence_agree(spark):
+def test_probed_and_plain_absence_agree(spark):
     from txwatch.sources.sinks import absent_from
 
     target = spark.read.parquet(data_dir("odd") + "/ledger.parquet").select("transaction_id")
@@ -180,24 +180,11 @@ def test_bounded_and_shuffled_absence_agree(spark):
     # Candidate keys: some the target holds, one it lacks, a NULL and a blank.
     rows = spark.createDataFrame([(k, i) for i, k in enumerate(held + ["t-absent", None, ""])], "transaction_id string, n int")
     want = sorted(map(tuple, absent_from(rows, target, ["transaction_id"]).collect()), key=str)
-    got = sorted(map(tuple, absent_from(rows, target, ["transaction_id"], bounded=True).collect()), key=str)
+    got = sorted(map(tuple, absent_from(rows, target, ["transaction_id"], probe=True).collect()), key=str)
     assert got == want
     assert {r[0] for r in got} >= {"t-absent", None} and not set(held) & {r[0] for r in got}
 
 
-def test_broadcast_check_bounds_keys_and_bytes(spark, monkeypatch):
-    from txwatch.sources import sinks
-
-    rows = spark.createDataFrame([("k" * 40,), ("k" * 10,), (None,)], "transaction_id string")
-    assert sinks._keys_fit_broadcast(rows, ["transaction_id"])
-    monkeypatch.setattr(sinks, "BROADCAST_KEY_BYTES", 49)
-    assert not sinks._keys_fit_broadcast(rows, ["transaction_id"])
-    monkeypatch.setattr(sinks, "BROADCAST_KEY_BYTES", 50)
-    monkeypatch.setattr(sinks, "BROADCAST_KEY_LIMIT", 2)
-    assert not sinks._keys_fit_broadcast(rows, ["transaction_id"])
-    assert sinks._keys_fit_broadcast(spark.createDataFrame([], "transaction_id string"), ["transaction_id"])
-
-
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_times_do_not_depend_on_the_session_zone(spark, zone):
     from txwatch.functions.columns import iso_utc_text, parse_iso_event_time
@@ -216,3 +203,26 @@ def test_single_quoted_bodies_are_malformed(spark):
     # A made-up body that is no valid JSON.
     raw = spark.createDataFrame([("{'transaction_id': 't1', 'user_id': 'u1'}",)], "value string")
     assert ingest.classify(ingest.parse_messages(raw, keep=[])).first()["reject_reason"] == "malformed"
+
+
+def test_values_of_other_types_and_trailing_text_give_nulls(spark):
+    # Made-up bodies.
+    fields = '"user_id": "u", "timestamp": "2024-01-01T10:00:00Z", "amount": 1'
+    bodies = {
+        '{"transaction_id": 123, %s}': None,
+        '{"transaction_id": true, %s}': None,
+        '{"transaction_id": {"a": 1}, %s}': None,
+        '{"transaction_id": [1], %s}': None,
+        '{"transaction_id": "123", %s}': "123",
+        '{"transaction_id": "{} x", %s}': "{} x",
+        '{"transaction_id": "t", "device": {"a": {}}, %s} ': "t",
+        '{"transaction_id": "t", "device": [{"a": 1}, {"a": 2}], %s}': "t",
+        '{%s, "amount": NaN, "transaction_id": "t", "device": {"a": 1}}': "t",
+    }
+    rows = [(i, b % fields) for i, b in enumerate(bodies)]
+    got = {r["i"]: r for r in ingest.parse_messages(spark.createDataFrame(rows, "i int, value string"), keep=["i"]).collect()}
+    assert [got[i]["transaction_id"] for i, _ in rows] == list(bodies.values())
+    assert {r["user_id"] for r in got.values()} == {"u"}
+    after = [(i, '{"transaction_id": "t", %s}%s' % (fields, end)) for i, end in enumerate((" x", '{"a": 1}', ', {"a": 1}', "}", "]", ","))]
+    for row in ingest.parse_messages(spark.createDataFrame(after, "i int, value string"), keep=["i"]).collect():
+        assert set(row[1:]) == {None}, after[row["i"]]

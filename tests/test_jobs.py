@@ -48,6 +48,17 @@ def test_csv_exports_read_back(spark):
     assert_same_rows(rows_of_spark(cats), want)
 
 
+def test_csv_keeps_odd_texts(spark):
+    from txwatch.sources import sinks
+
+    texts = [None, "", " a ", "two\nlines", 'say "x"', "back\\", "a,b", "NULL"]
+    path = new_run_folder(spark, "test-csv-texts")
+    rows = spark.createDataFrame(list(zip(texts, range(len(texts)))), jobs.CATEGORY_CSV_SCHEMA)
+    sinks.write_single_csv(rows, path, jobs.CATEGORY_CSV_HEADER)
+    back = sinks.read_csv(spark, path, jobs.CATEGORY_CSV_SCHEMA).orderBy("count").collect()
+    assert [r["merchant_category"] for r in back] == texts
+
+
 def test_csv_header_line(spark):
     folder = data_dir("sf0.001")
     from txwatch.sources.tables import new_run_folder

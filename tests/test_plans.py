@@ -42,10 +42,15 @@ def test_joins_prune_and_filter(spark, job):
 def test_small_insert_probes_target_without_shuffling_it(spark):
     from txwatch.sources.sinks import absent_from
 
-    target = spark.read.parquet(data_dir("sf0.001") + "/ledger.parquet")
-    rows = spark.createDataFrame([("t-new",), ("t-other",)], "transaction_id string")
-    plan = _plan(absent_from(rows, target, ["transaction_id"], bounded=True))
-    assert "BroadcastExchange" in plan
-    # The only shuffles are of the rows and of the target keys that matched
-    # them; the target's scan feeds the broadcast semi join directly.
-    assert "LeftSemi" in plan and "LeftAnti" in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 2000)
+    rows = spark.createDataFrame([("t-new",), ("t-other",)], "transaction_id string").persist()
+    try:
+        rows.count()
+        target = spark.read.parquet(data_dir("sf0.001") + "/ledger.parquet")
+        plan = _plan(absent_from(rows, target, ["transaction_id"], probe=True))
+    finally:
+        rows.unpersist()
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Below the semi join, where the target is scanned, nothing is shuffled; only the matching keys are.
+    above, below = plan.split("LeftSemi", 1)
+    assert "hashpartitioning" in above and "FileScan" in below and "hashpartitioning" not in below

@@ -31,11 +31,34 @@ def _non_finite(amount: Column) -> Column:
     return F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
 
 
+# Texts that from_json may have made of a number, a boolean, an object or an array.
+UNQUOTED = r"(?s)^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|\{.*\}|\[.*\])$"
+# What can follow an object's end only inside a string or after the whole object.
+TRAILING = r"\}\s*([^\s,\]}]|,\s*\{|[,\]}]\s*$)"
+# Numbers that from_json reads, though strict JSON has none.
+NON_FINITE = r":\s*[+-]?(NaN|Infinity|INF)\b"
+
+
+def _token_type(name: str) -> Column:
+    """JSON type of a field of the message body; NULL if it has none."""
+    return F.schema_of_variant(F.variant_get(F.try_parse_json(F.col("_body")), f"$.{name}", "variant"))
+
+
+def _is_one_value(body: Column) -> Column:
+    """Whether nothing follows the first JSON value; the full check runs
+    only where the text leaves a doubt."""
+    # Between two neighbours in an array, so that a stray closing bracket shows as well.
+    placed = F.concat(F.lit("[0,"), F.regexp_replace(body, NON_FINITE, ":0"), F.lit(",0]"))
+    alone = F.coalesce(F.json_array_length(placed) == 3, F.lit(False))
+    return ~body.rlike(TRAILING) | alone
+
+
 def parse_messages(raw: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Parse each message body into the six wire fields plus ``event_time``.
 
     ``value`` may be a string or Kafka's binary.  Strings are kept exactly as
-    sent (JSON escapes decoded).  ``amount`` is a JSON number; the bare tokens
+    sent (JSON escapes decoded); a value of another type gives NULL, and a
+    body that is not one JSON object gives NULL in every field.  ``amount`` is a JSON number; the bare tokens
     NaN and Infinity stay as they are, while any quoted value, "NaN"
     included, gives NULL.  ``keep`` names columns copied through (by default
     the broker coordinates when present).
@@ -51,13 +74,14 @@ def parse_messages(raw: DataFrame, value_col: str = "value", keep: list[str] | N
     data = F.from_json(F.col("_body"), S.WIRE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in S.WIRE_SCHEMA.fields])
     src = raw.select(*keep, body.alias("_body"))
-    parsed = src.select(*keep, "_body", F.inline(F.array(F.coalesce(data, nulls))))
+    parsed = src.select(*keep, "_body", F.inline(F.array(F.coalesce(F.when(_is_one_value(F.col("_body")), data), nulls))))
     amount = F.col("amount")
     # Spark reads a quoted "NaN" or "Infinity" as a number; only a non-finite
     # value needs the second look at the token's JSON type.
-    token_type = F.schema_of_variant(F.variant_get(F.try_parse_json(F.col("_body")), "$.amount", "variant"))
-    amount = F.when(_non_finite(amount) & (F.coalesce(token_type, F.lit("")) == "STRING"), F.lit(None)).otherwise(amount)
-    out = parsed.select(*keep, *[F.col(n) for n in S.WIRE_FIELDS[:4]], amount.cast("double").alias("amount"), "location")
+    amount = F.when(_non_finite(amount) & (F.coalesce(_token_type("amount"), F.lit("")) == "STRING"), F.lit(None)).otherwise(amount)
+    # Likewise a number, boolean or object read as text, which only some texts can be.
+    text = lambda n: F.when(~F.col(n).rlike(UNQUOTED) | (F.coalesce(_token_type(n), F.lit("STRING")) == "STRING"), F.col(n)).alias(n)
+    out = parsed.select(*keep, *map(text, S.WIRE_FIELDS[:4]), amount.cast("double").alias("amount"), text("location"))
     return out.withColumn("event_time", parse_iso_event_time("timestamp"))
 
 

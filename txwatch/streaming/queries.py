@@ -66,7 +66,7 @@ def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         rows = ingest.to_ledger_rows(ingest.accepted(classified), keep=ORDER)
         first = sinks.first_per_key(rows, ["transaction_id"], ORDER)
         sinks.insert_if_absent(
-            store, S.LEDGER, first, ["transaction_id"], S.LEDGER_SCHEMA, returning=False, probe_small=True
+            store, S.LEDGER, first, ["transaction_id"], S.LEDGER_SCHEMA, returning=False, micro_batch=True
         )
     finally:
         classified.unpersist()
@@ -90,7 +90,7 @@ def high_value_batch(store: TableStore, batch: DataFrame, threshold: float) -> N
     )
     sinks.insert_if_absent(
         store, HIGH_VALUE_ALERTS, _one_per_identity(hits), ["alert_id"], S.DETECTED_ALERT_SCHEMA, returning=False,
-        probe_small=True,
+        micro_batch=True,
     )
 
 
