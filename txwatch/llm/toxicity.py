@@ -72,16 +72,18 @@ def fit(texts: list[str], labels: np.ndarray) -> Classifier:
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     if labels.sum() in (0, len(labels)):
         return Classifier(np.empty(0, np.uint32), np.empty(0), bias)
-    features = [np.unique(np.concatenate(ngrams(t))) for t in texts]
+    # The n-grams of all texts take far more memory than the texts, so they are hashed anew for each pass.
     seen = np.zeros((2, 1 << BITS), np.float32)
-    for f, y in zip(features, labels):
-        seen[int(y), f] += 1
+    for t, y in zip(texts, labels):
+        seen[int(y), np.unique(np.concatenate(ngrams(t)))] += 1
     common = np.flatnonzero(seen.sum(axis=0) >= max(3, LEAST_SHARE * len(labels)))
     totals = seen.sum(axis=1)
     ratio = np.zeros(1 << BITS, np.float32)
     ratio[common] = np.log((seen[1, common] + 0.5) / totals[1]) - np.log((seen[0, common] + 0.5) / totals[0])
+    del seen
     ratio[np.abs(ratio) < LEAST_RATIO] = 0
-    used = [f[ratio[f] != 0] for f in features]
+    telling = ratio != 0
+    used = [np.unique(hashes[telling[hashes]]) for hashes in (np.concatenate(ngrams(t)) for t in texts)]
     row = np.repeat(np.arange(len(used)), [len(f) for f in used])
     kept, column = np.unique(np.concatenate(used), return_inverse=True)
     value = ratio[kept][column]
