@@ -18,6 +18,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -38,6 +39,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 LAST = 0x1000
 WORD_END = "</w>"
 NEVER = 1 << 60
+NONE = -1
 #: Different chunks of text whose ids a Python worker remembers.
 REMEMBERED = 400_000
 
@@ -58,6 +60,22 @@ def _marked(token: str) -> str:
     return body[:-1] + chr(ord(body[-1]) + LAST)
 
 
+class Remembered(dict):
+    """Ids by chunk, found by ``encode`` when first asked for.  Starts anew
+    when full, and leaves out long chunks, so its memory is bounded."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        self.encode = encode
+
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
+        ids = self.encode(chunk)
+        if len(chunk) <= 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+
 class WordEncoder:
     """Vocabulary, merge tree and automaton of one tokenizer file."""
 
@@ -66,12 +84,15 @@ class WordEncoder:
         vocabulary = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.length: dict[int, int] = {}
+        marked = {_marked(token): i for token, i in vocabulary.items()}
+        self.length = [0] * (max(vocabulary.values()) + 1)
+        #: Per token the longest shorter one that it starts with, or NONE.
+        self.shorter = [NONE] * len(self.length)
         self.automaton = ahocorasick.Automaton()
-        for token, i in vocabulary.items():
-            marked = _marked(token)
-            self.length[i] = len(marked)
-            self.automaton.add_word(marked, i)
+        for token, i in marked.items():
+            self.length[i] = len(token)
+            self.shorter[i] = next((marked[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in marked), NONE)
+            self.automaton.add_word(token, i)
         self.automaton.make_automaton()
         self.parts: dict[int, tuple[int, int, int]] = {}
         self.rank: dict[tuple[int, int], int] = {}
@@ -83,7 +104,7 @@ class WordEncoder:
         self.word = lru_cache(maxsize=1 << 18)(self._word)
         self.bytes_shown = str.maketrans({chr(b): c for b, c in byte_characters().items()})
         self.compatible = lru_cache(maxsize=1 << 18)(self._compatible)
-        self.remembered: dict[str, tuple[int, ...]] = {}
+        self.remembered = Remembered(self.chunk)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The parts of ``token`` that lie at one of its borders (0: start,
@@ -113,47 +134,35 @@ class WordEncoder:
         """Ids of one word, by longest compatible matches with backtracking."""
         shown = piece.encode().decode("latin-1").translate(self.bytes_shown)
         shown = shown[:-1] + chr(ord(shown[-1]) + LAST)
-        size, length = len(shown), self.length
-        matches: list[list[int]] = [[] for _ in range(size + 1)]
+        size, length, shorter, compatible = len(shown), self.length, self.shorter, self.compatible
+        longest = [NONE] * (size + 1)
         for end, token in self.automaton.iter(shown):
-            matches[end + 1 - length[token]].append(token)  # ends ascend, so the longest comes last
-        path, untried, dead = [], [], set()
-        at, left = 0, len(matches[0])
+            longest[end + 1 - length[token]] = token  # ends ascend, so the longest comes last
+        path, dead, at, token = [], set(), 0, longest[0]
         while at < size:
-            here = matches[at]
-            while left:
-                left -= 1
-                token = here[left]
-                end = at + length[token]
-                if end not in dead and (not path or self.compatible(path[-1], token)):
-                    path.append(token)
-                    untried.append(left)
-                    at, left = end, len(matches[end])
-                    break
+            while token != NONE and (at + length[token] in dead or path and not compatible(path[-1], token)):
+                token = shorter[token]
+            if token != NONE:
+                path.append(token)
+                at += length[token]
+                token = longest[at]
             else:
                 dead.add(at)
-                at -= length[path.pop()]
-                left = untried.pop()
+                last = path.pop()
+                at -= length[last]
+                token = shorter[last]
         return tuple(path)
 
     def chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of a stretch of text without white space."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.word(chunk.lower())
         lowered = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
         return tuple(chain.from_iterable(map(self.word, PIECES.findall(lowered))))
 
-    def _plain(self, text: str) -> list[tuple[int, ...]]:
+    def _plain(self, text: str) -> Iterator[tuple[int, ...]]:
         chunks = regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split()
-        known, out = self.remembered, []
-        for chunk in chunks:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self.chunk(chunk)
-                if len(chunk) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[chunk] = ids
-            out.append(ids)
-        return out
+        return map(self.remembered.__getitem__, chunks)
 
     def encode(self, text: str | None) -> list[int]:
         if not text:
