@@ -41,7 +41,7 @@ WORD_END = "</w>"
 NEVER = 1 << 60
 NONE = -1
 #: Different chunks of text whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def byte_characters() -> dict[int, str]:
