@@ -10,9 +10,10 @@
 
 Batch detection never gathers a window's transactions into one list: it
 finds the flagged (user, window) keys from their sets of locations, which
-partial aggregation shrinks before the shuffle, and joins them back to the rows.  A user who sends a large share of all traffic
-then costs a skewed join partition, which adaptive execution splits, rather
-than one huge in-memory list.
+partial aggregation shrinks before the shuffle, stores them and joins them
+back to the rows.  A user who sends a large share of all traffic then costs a
+skewed join partition rather than one huge in-memory list, and adaptive
+execution splits it, as both sides of the join come straight from files.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from txwatch.functions import alert_identity_id, iso_utc_text
 from txwatch.schemas import HIGH_VALUE, IMPOSSIBLE_TRAVEL
+from txwatch.sources.tables import stored
 
 WINDOW_SIZE = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
@@ -69,12 +71,20 @@ def flagged_windows(windowed: DataFrame) -> DataFrame:
     )
 
 
+def in_flagged_windows(windowed: DataFrame) -> DataFrame:
+    """The rows of flagged windows, with the window's sorted locations.
+
+    The flagged windows are stored first: an aggregation right below the join
+    would keep Spark from splitting a heavy user's partition.
+    """
+    flagged = stored(flagged_windows(windowed), "flagged-windows")
+    return windowed.join(flagged, ["user_id", "window_start", "window_end"])
+
+
 def travel_hits(accepted: DataFrame, size: str = WINDOW_SIZE, slide: str | None = WINDOW_SLIDE) -> DataFrame:
     """Every (row, flagged window) pair: the row's columns plus the window
-    and its sorted locations."""
-    windowed = with_windows(accepted, size, slide)
-    flagged = flagged_windows(windowed)
-    return windowed.join(flagged, ["user_id", "window_start", "window_end"])
+    and its sorted locations.  Reads ``accepted`` twice."""
+    return in_flagged_windows(with_windows(accepted, size, slide))
 
 
 def impossible_travel_alerts(

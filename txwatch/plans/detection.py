@@ -11,7 +11,7 @@ from txwatch import schemas as S
 from txwatch.operators import ingest, rules
 from txwatch.plans.ingest import PARSED_MESSAGES_SQL
 from txwatch.sources import sinks
-from txwatch.sources.tables import TableStore, new_run_folder, read_alerts, read_ledger, read_messages
+from txwatch.sources.tables import TableStore, new_run_folder, read_alerts, read_ledger, read_messages, stored
 from txwatch.streaming import watermark
 
 # Accepted messages in DuckDB SQL: the parsed messages with no reject reason.
@@ -23,6 +23,12 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.accepted(ingest.classified_messages(read_messages(spark, data_dir)))
 
 
+def _stored_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted messages for rules that read them several times: parsed once
+    and stored."""
+    return stored(_accepted(spark, data_dir), "accepted-messages")
+
+
 HIGH_VALUE_ALERTS_SQL = ACCEPTED_MESSAGES_SQL + f"""
 SELECT user_id, transaction_id, event_time, amount, 'HIGH_VALUE' AS fraud_type FROM {_ACCEPTED} AND amount > 5000
 """
@@ -71,34 +77,34 @@ IMPOSSIBLE_TRAVEL_TUMBLING_ALERTS_SQL = _travel_sql(10)
 
 def multi_location_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """User sliding windows (10 minutes every 5) with several locations."""
-    return rules.multi_location_windows(_accepted(spark, data_dir))
+    return rules.multi_location_windows(_stored_accepted(spark, data_dir))
 
 
 def multi_location_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """User tumbling 10-minute windows with several locations."""
-    return rules.multi_location_windows(_accepted(spark, data_dir), slide=None)
+    return rules.multi_location_windows(_stored_accepted(spark, data_dir), slide=None)
 
 
 def impossible_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An IMPOSSIBLE_TRAVEL alert per transaction per flagged sliding window."""
-    return rules.impossible_travel_alerts(_accepted(spark, data_dir))
+    return rules.impossible_travel_alerts(_stored_accepted(spark, data_dir))
 
 
 def impossible_travel_tumbling_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """IMPOSSIBLE_TRAVEL alerts over tumbling 10-minute windows."""
-    return rules.impossible_travel_alerts(_accepted(spark, data_dir), slide=None)
+    return rules.impossible_travel_alerts(_stored_accepted(spark, data_dir), slide=None)
 
 
 def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rules as one alert set in the stored alert shape."""
-    return rules.detect_fraud(_accepted(spark, data_dir))
+    return rules.detect_fraud(_stored_accepted(spark, data_dir))
 
 
 def append_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the detected alerts into a fresh alert store twice (the second
     time as a replay) and return the store: one row per alert identity."""
     store = TableStore(spark, new_run_folder(spark, "alert-store"))
-    detected = rules.detect_fraud(_accepted(spark, data_dir), keep=ingest.ORDER_COLUMNS).persist()
+    detected = rules.detect_fraud(_stored_accepted(spark, data_dir), keep=ingest.ORDER_COLUMNS).persist()
     try:
         merge_alerts(store, detected)
         merge_alerts(store, detected)
@@ -192,4 +198,4 @@ FROM placed WHERE s0 + INTERVAL 5 MINUTE <= watermark
 def watermark_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages too late for one or both of their travel windows
     when replayed one broker hour per micro-batch."""
-    return watermark.late_rows(_accepted(spark, data_dir))
+    return watermark.late_rows(_stored_accepted(spark, data_dir))

@@ -77,6 +77,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_work_root(spark)}/txwatch/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back.
+
+    Cuts the lineage: what follows reads ``df`` instead of computing it
+    again, survives lost executors, and is planned from measured sizes.
+    """
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass
 class TableStore:
     """Tables kept as Parquet folders under ``root``.
