@@ -95,6 +95,27 @@ def impossible_travel_tumbling_alerts(spark: SparkSession, data_dir: str) -> Dat
     return rules.impossible_travel_alerts(_stored_accepted(spark, data_dir), slide=None)
 
 
+_DETECTED = ACCEPTED_MESSAGES_SQL + _windows_sql(5) + f"""
+, detected AS (
+    SELECT user_id, transaction_id, 'HIGH_VALUE' AS fraud_type, NULL::TIMESTAMPTZ AS window_start,
+           broker_time, msg_partition, msg_offset
+    FROM {_ACCEPTED} AND amount > 5000
+    UNION ALL
+    SELECT user_id, w.transaction_id, 'IMPOSSIBLE_TRAVEL', window_start, w.broker_time, w.msg_partition, w.msg_offset
+    FROM flagged f JOIN windowed w USING (user_id, window_start)
+)
+"""
+
+# The alerts' rows without their details text.
+DETECTED_ALERTS_SQL = _DETECTED + "SELECT user_id, transaction_id, fraud_type, window_start FROM detected"
+
+# One alert per identity, its user from the earliest message.
+STORED_ALERTS_SQL = _DETECTED + """
+SELECT first(user_id ORDER BY broker_time, msg_partition, msg_offset) AS user_id, transaction_id, fraud_type, window_start
+FROM detected GROUP BY transaction_id, fraud_type, window_start
+"""
+
+
 def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rules as one alert set in the stored alert shape."""
     return rules.detect_fraud(_stored_accepted(spark, data_dir))
