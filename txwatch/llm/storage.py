@@ -4,19 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txwatch.sources.tables import new_run_folder, table_location
+from txwatch.sources.tables import stored, table_location
+
+__all__ = ["read", "stored"]
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back.
-
-    Cuts the lineage: what follows survives lost executors without
-    recomputing ``df``, and Spark plans it from measured sizes.
-    """
-    folder = new_run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
