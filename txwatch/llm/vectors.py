@@ -90,9 +90,26 @@ def colliding(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.nonzero(counts >= least_collisions())
 
 
+def smallest_reached(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to count - 1 the smallest node that the links
+    (a, b) lead to, over any number of others."""
+    name = np.arange(count)
+    while len(a):
+        low = np.minimum(a, b)
+        np.minimum.at(name, a, low)
+        np.minimum.at(name, b, low)
+        while (name[name] != name).any():
+            name = name[name]
+        a, b = name[a], name[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    return name
+
+
 def cell_links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links inside one cell or between two of its blocks: per vector the
-    number of vectors linked, copies counted, and the smallest id among them.
+    number of vectors linked, copies counted, and the smallest id that its
+    links lead to, directly or over others.
 
     A pair that shares a cell in an earlier table is left to that table.
     """
@@ -111,10 +128,11 @@ def cell_links(rows: pd.DataFrame) -> pd.DataFrame:
     a, b = a[near], b[near]
     if not len(a):
         return none
-    ids = [left["id"].to_numpy()[a], right["id"].to_numpy()[b]]
-    copies = [left["copies"].to_numpy()[a], right["copies"].to_numpy()[b]]
-    pairs = pd.DataFrame({"id": np.concatenate(ids), "links": np.concatenate(copies[::-1]), "near": np.concatenate(ids[::-1])})
-    return pairs.groupby("id", as_index=False).agg({"links": "sum", "near": "min"})
+    ids, places = np.unique(np.concatenate([left["id"].to_numpy()[a], right["id"].to_numpy()[b]]), return_inverse=True)
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, places, np.concatenate([right["copies"].to_numpy()[b], left["copies"].to_numpy()[a]]))
+    near = ids[smallest_reached(places[: len(a)], places[len(a) :], len(ids))]
+    return pd.DataFrame({"id": ids, "links": links, "near": near})
 
 
 GROUP = ["table", "label", "size", "cell", "low", "high"]
