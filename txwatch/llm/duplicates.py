@@ -4,19 +4,21 @@ A document is the sequence of its five-word shingles, each labelled with its
 occurrence number, so that all are different.  For several hash functions the
 sketch takes the shingles with the smallest hashes and keeps them in text
 order; documents agree in such an element only if they share these shingles
-and their order, which follows edit similarity.  Documents that agree are
-compared with the first of their group by aligning their shingle sequences,
-and those alike enough are linked.
+and their order, which follows edit similarity.  All documents that agree in
+an element are compared with each other: first by the number of shingles they
+share, then, where that allows it, by aligning their shingle sequences.  Those
+alike enough are linked.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +34,11 @@ SIMILARITY = 0.8
 #: element with chance 0.5, so all but one pair in 4,000 agree in some of the twelve.
 ELEMENTS = 12
 TAKEN = 3
-#: Candidates whose smallest hashes overlap less are not aligned; four standard errors below SIMILARITY.
-LEAST_OVERLAP = 0.5
+#: Groups with more documents or shingles are split into blocks, and each pair of blocks is a task's unit of work.
+CROWDED = 1024
+CROWDED_SHINGLES = 2_000_000
+#: Shingles counted at a time when documents of a group are compared.
+COLUMNS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = (np.arange(1, ELEMENTS + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)) | np.uint64(1)
 
@@ -58,9 +63,8 @@ def shingles(found: list[bytes], size: int = SHINGLE) -> np.ndarray:
     return runs ^ (runs >> np.uint64(31))
 
 
-def sketch(labelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sketch elements, and the hashes they were taken from (a row each)."""
-    elements, minima = np.empty(ELEMENTS, np.uint64), np.zeros((ELEMENTS, TAKEN), np.uint32)
+def sketch(labelled: np.ndarray) -> np.ndarray:
+    elements = np.empty(ELEMENTS, np.uint64)
     for i, seed in enumerate(SEEDS):
         hashed = labelled * seed
         hashed ^= hashed >> np.uint64(29)
@@ -70,12 +74,11 @@ def sketch(labelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             few = np.flatnonzero(hashed < np.uint64(int(30 / len(hashed) * 2.0**64)))
             near = few if len(few) >= TAKEN else near
         first = near[np.argsort(hashed[near], kind="stable")[:TAKEN]]
-        minima[i, : len(first)] = hashed[first] >> np.uint64(32)
         element = np.uint64(i)
         for value in hashed[np.sort(first)]:
             element = element * MIX + value
         elements[i] = element
-    return elements, minima
+    return elements
 
 
 def alignment(left: np.ndarray, right: np.ndarray) -> float:
@@ -107,36 +110,72 @@ def alignment(left: np.ndarray, right: np.ndarray) -> float:
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for batch in batches:
-            digests, elements, minima = [], [], []
+            digests, elements, sizes = [], [], []
             for text in batch.column(1):
                 found = words(text.as_py())
-                e, m = sketch(shingles(found)) if found else (np.empty(0, np.uint64), np.empty(0, np.uint32))
+                elements.append(sketch(shingles(found)).view(np.int64) if found else np.empty(0, np.int64))
                 digests.append(xxhash.xxh3_128_digest(b" ".join(found)) if found else None)
-                elements.append(e.view(np.int64))
-                minima.append(m.tobytes())
+                sizes.append(len(found))
             yield pa.record_batch(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(elements, pa.list_(pa.int64())), pa.array(minima, pa.binary())],
-                ["id", "digest", "elements", "minima"],
+                [batch.column(0), pa.array(digests, pa.binary()), pa.array(elements, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
+                ["id", "digest", "elements", "size"],
             )
 
 
-def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Estimated overlap of two shingle sets from their smallest hashes."""
-    out = []
-    for a, b in zip(left, right):
-        x, y = np.frombuffer(a, np.uint32).reshape(-1, TAKEN), np.frombuffer(b, np.uint32).reshape(-1, TAKEN)
-        shared = total = 0
-        for p, q in zip(x.tolist(), y.tolist()):
-            first = sorted({*p, *q})[:TAKEN]
-            shared += len({*first} & {*p} & {*q})
-            total += len(first)
-        out.append(shared / total)
-    return pd.Series(out, dtype="float64")
-
-
-def aligned(left: pd.Series, right: pd.Series) -> pd.Series:
+def shared_shingles(sequences: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each sequence of ``left`` has in common with each of
+    ``right``, both given by their places in ``sequences``."""
+    owner = np.repeat(np.arange(len(sequences)), [len(s) for s in sequences])
+    _, column, count = np.unique(np.concatenate(sequences), return_inverse=True, return_counts=True)
+    owner, column = owner[count[column] > 1], (np.cumsum(count > 1) - 1)[column[count[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((len(sequences), column[high - 1] - start + 1), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        shared += holds[left] @ holds[right].T
+    return shared
+
+
+def similar_pairs(sequences: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar sequences, one of ``left`` and one of ``right``,
+    without those that earlier pairs already connect."""
+    sizes = np.array([len(s) for s in sequences])
+    shared = shared_shingles(sequences, left, right)
+    # An alignment holds shared shingles only, so their number bounds the similarity.
+    likely = shared >= SIMILARITY * (sizes[left][:, None] + sizes[right] - shared) - 0.01
+    if np.array_equal(left, right):
+        likely = np.triu(likely, 1)
+    group, pairs = np.arange(len(sequences)), []
+    for a, row in zip(left, likely):
+        others = right[row]
+        others = others[group[others] != group[a]]
+        while len(others):
+            b, others = others[0], others[1:]
+            if alignment(sequences[a], sequences[b]) >= SIMILARITY:
+                pairs.append((int(a), int(b)))
+                group[group == group[b]] = group[a]
+                others = others[group[others] != group[a]]
+    return pairs
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between documents of one group or of two of its blocks.  Rows are
+    sorted by group and blocks."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     with np.errstate(over="ignore"):
-        return pd.Series([alignment(shingles(words(a)), shingles(words(b))) for a, b in zip(left, right)], dtype="float64")
+        for (_, low, high), members in groupby(rows, itemgetter(0, 1, 2)):
+            ids, blocks, sequences = [], [], []
+            for _, _, _, block, doc, text in members:
+                ids.append(doc)
+                blocks.append(block)
+                sequences.append(shingles(words(text)))
+            left, right = (np.flatnonzero(np.array(blocks) == side) for side in (low, high))
+            pairs = similar_pairs(sequences, left, right)
+            if pairs:
+                yield pa.record_batch([pa.array([ids[p[side]] for p in pairs], pa.int64()) for side in (0, 1)], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -150,46 +189,36 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     give equal rows.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    found = stored(docs.mapInArrow(_sketches, "id long, digest binary, elements array<long>, minima binary"), "sketches")
+    found = stored(docs.mapInArrow(_sketches, "id long, digest binary, elements array<long>, size long"), "sketches")
     copies = stored(found.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "copies")
     first = stored(
-        found.join(copies, (found["digest"] == copies["digest"]) & (found["id"] == copies["first"])).select("id", "elements", "minima").distinct(),
+        found.join(copies, (found["digest"] == copies["digest"]) & (found["id"] == copies["first"])).select("id", "elements", "size").distinct(),
         "firsts",
     )
-    members = first.select("id", F.explode("elements").alias("element"))
-    # Each document meets two of its group, chosen by id and by chance: as many pairs as documents, whatever the group's size.
+    members = first.select("id", "size", F.explode("elements").alias("element"))
+    # Similar documents agree in several elements; of groups with the same members one is enough.
+    same = ["n", "lowest", "shingles", "ids"]
+    blocks = F.ceil(F.greatest(F.col("n") / CROWDED, F.col("shingles") / CROWDED_SHINGLES)).cast("int")
     groups = stored(
         members.groupBy("element")
-        .agg(F.min("id").alias("lowest"), F.min(F.struct(F.xxhash64("id", "element"), "id")).alias("drawn"), F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.min("id").alias("lowest"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("id")).alias("ids"))
         .filter("n > 1")
-        .select("element", F.array_distinct(F.array("lowest", "drawn.id")).alias("met")),
+        .groupBy(*same)
+        .agg(F.min("element").alias("element"))
+        .select("element", F.least(blocks, F.col("n").cast("int")).alias("blocks")),
         "groups",
     )
-    pairs = (
-        members.join(groups, "element")
-        .select("id", F.explode("met").alias("other"))
-        .filter("id <> other")
-        .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
-        .distinct()
-    )
-    minima = first.select("id", "minima")
-    likely = (
-        pairs.join(minima.toDF("a", "minima_a"), "a")
-        .join(minima.toDF("b", "minima_b"), "b")
-        .filter(F.pandas_udf(overlap, "double")("minima_a", "minima_b") >= LEAST_OVERLAP)
-        .select("a", "b")
-    )
-    likely = stored(likely, "candidates")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    grouped = stored(members.join(groups, "element").select("id", "element", "blocks"), "grouped")
     # A merge join at every size: the table of wanted ids grows with the collection.
-    texts = docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
-    texts = stored(texts, "candidate-texts")
-    links = (
-        likely.join(texts.toDF("a", "text_a"), "a")
-        .join(texts.toDF("b", "text_b"), "b")
-        .filter(F.pandas_udf(aligned, "double")("text_a", "text_b") >= SIMILARITY)
-        .select("a", "b")
+    texts = docs.join(grouped.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    unit = ["element", "low", "high"]
+    units = (
+        grouped.join(texts, "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("element", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "text")
     )
+    links = units.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(_links, "a long, b long")
     classes = stored(connected_components(links), "classes")
     named = found.select("id", "digest").join(copies, "digest", "left").join(classes, F.col("first") == F.col("node"), "left")
     class_id = F.coalesce("component", "first", "id")
