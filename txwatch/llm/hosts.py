@@ -67,32 +67,36 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return chosen
 
 
-def host_scores(pages: DataFrame) -> DataFrame:
-    """Trust and distrust, 0 to 1, of every host that has pages.
+def host_scores(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Trust and distrust, 0 to 1, of every host that has pages or is linked.
 
     ``pages`` has host, html and verdict (allow, block or null).  A host's
-    seeds are the shares of its pages that rules allow and block.  Relative
+    seeds are the shares of its pages that rules allow and block; for a host
+    without pages, the addresses that links give stand for them.  Relative
     links count as links to the page's own host, which therefore keeps the
     part of its score that does not lead elsewhere.
     """
     targets = F.transform(
         F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(HREF), F.lit(1)),
-        lambda u: F.when(u.rlike("(?i)^(https?:)?//"), host_of(F.concat(F.lit("x:"), F.regexp_replace(u, "(?i)^https?:", "")))),
+        lambda u: F.when(u.rlike("(?i)^(https?:)?//"), F.concat(F.lit("x:"), F.regexp_replace(u, "(?i)^https?:", ""))),
     )
-    outside = pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("string")), targets)).alias("target"))
-    links = (
-        outside.select("host", F.when(F.col("target") != "", F.col("target")).otherwise(F.col("host")).alias("target"))
-        .groupBy("host", "target")
-        .count()
+    outside = pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("string")), targets)).alias("url"))
+    addresses = stored(
+        outside.select("host", host_of(F.col("url")).alias("target"), path_of(F.col("url")).alias("path")).groupBy("host", "target", "path").count(),
+        "host-addresses",
     )
-    seeds = stored(
-        pages.groupBy("host").agg(
-            F.avg((F.coalesce("verdict", F.lit("")) == "allow").cast("double")).alias("trust"),
-            F.avg((F.coalesce("verdict", F.lit("")) == "block").cast("double")).alias("distrust"),
-        ),
-        "host-seeds",
+    shares = [F.avg((F.coalesce("verdict", F.lit("")) == v).cast("double")).alias(kind) for v, kind in (("allow", "trust"), ("block", "distrust"))]
+    crawled = stored(pages.groupBy("host").agg(*shares), "host-pages")
+    linked = addresses.filter("target <> ''").select(F.col("target").alias("host"), "path").distinct().join(crawled, "host", "left_anti")
+    unseen = stored(
+        linked.select("host", matching_rule(F.col("host"), F.col("path"), rules)["verdict"].alias("verdict")).groupBy("host").agg(*shares),
+        "host-unseen",
     )
-    counted = stored(links.join(seeds.select(F.col("host").alias("target")), "target", "left_semi"), "host-links")
+    seeds = crawled.unionByName(unseen)
+    links = addresses.select("host", F.when(F.col("target") != "", F.col("target")).otherwise(F.col("host")).alias("target"), "count")
+    # A host without pages links to itself, as every page does, and so keeps its score.
+    links = links.unionByName(unseen.select("host", F.col("host").alias("target"), F.lit(1).cast("long").alias("count")))
+    counted = stored(links.groupBy("host", "target").agg(F.sum("count").alias("count")), "host-links")
     sent = counted.groupBy("host").agg(F.sum("count").alias("sent"))
     edges = stored(counted.join(sent, "host").select("host", "target", (F.col("count") / F.col("sent")).alias("part")), "host-edges")
     # One table for both ways: a score moves from a node to another by a part.
@@ -133,7 +137,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, limit: float =
     placed = pages.select("page_id", host.alias("host"), path.alias("path"), "html").withColumn(
         "fits", matching_rule(F.col("host"), F.col("path"), rules)
     )
-    scores = stored(host_scores(placed.filter("host <> ''").select("host", "html", "fits.verdict")), "hosts")
+    scores = stored(host_scores(placed.filter("host <> ''").select("host", "html", "fits.verdict"), rules), "hosts")
     suspect = (F.col("distrust") >= limit) & (F.col("distrust") > F.col("trust"))
     return placed.drop("html").join(scores, "host", "left").select(
         "page_id",
