@@ -2,8 +2,8 @@
 
 Three patterns find what is written like a credential: an assignment to a
 telling name, an access key id, a long hexadecimal string.  A fourth search
-finds random-looking strings: over each long run of key characters slides a
-window whose Shannon entropy is kept up to date from character counts, and a
+finds random-looking strings: over each long run of key characters, less what is
+found or allowed already, slides a window whose Shannon entropy is kept up to date from character counts, and a
 run is reported if some window exceeds the limit of its character class.
 
 Everything is a Spark expression, so the scan runs inside the JVM.
@@ -92,19 +92,32 @@ def window_entropy(candidate: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(candidate)), start, step, lambda s: s["best"])
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, which are sorted by start."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, s: Column) -> Column:
+        first, end = F.greatest(state["at"], s["start"]), F.greatest(state["at"], s["end"])
+        before = F.substring(text, state["at"] + 1, first - state["at"])
+        return F.struct(end.alias("at"), F.concat(state["out"], before, F.repeat(F.lit(" "), end - first)).alias("out"))
+
+    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets", allowed: str = ALLOWED) -> DataFrame:
     """Add ``secrets``: an array of (start, end, kind), ordered by start, in
     code points with an exclusive end.
 
-    Kinds are ``assign``, ``access``, ``hex`` and ``random``; a random run is
-    left out where another kind covers part of it or where the pattern
-    ``allowed`` occurs in it.  A null or empty text gives an empty array.  A
+    Kinds are ``assign``, ``access``, ``hex`` and ``random``; random runs are
+    sought in what other kinds and the pattern ``allowed`` leave.  A null or empty text gives an empty array.  A
     column already called ``secrets`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     guards = (ASSIGNMENT, "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}")
     known = F.concat(*(_places(body, k, i, p, g, n, guard) for i, ((k, p, g, n), guard) in enumerate(zip(PATTERNS, guards))))
-    runs = _places(body, "random", len(PATTERNS), CANDIDATE, 2, WINDOW, CANDIDATE)
+    covered = F.array_sort(F.concat("_known", _places(body, "allowed", len(PATTERNS), allowed, 2, 1, allowed)))
+    rest = F.when(body.rlike(CANDIDATE), _blanked(body, covered)).otherwise(F.lit(""))
+    runs = _places(F.col("_rest"), "random", len(PATTERNS), CANDIDATE, 2, WINDOW, CANDIDATE)
 
     def limit(run: Column) -> Column:
         chosen = F.lit(None)
@@ -113,13 +126,12 @@ def find_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets",
         return chosen
 
     def is_secret(run: Column) -> Column:
-        overlaps = F.exists("_known", lambda k: (k["start"] < run["end"]) & (k["end"] > run["start"]))
-        return ~overlaps & ~run["body"].rlike(allowed) & (window_entropy(run["body"]) > limit(run["body"]))
+        return window_entropy(run["body"]) > limit(run["body"])
 
-    found = docs.withColumn("_known", known).withColumn("_runs", runs)
+    found = docs.withColumn("_known", known).withColumn("_rest", rest).withColumn("_runs", runs)
     spans = F.array_sort(F.concat("_known", F.filter("_runs", is_secret)))
     named = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return found.withColumn(secrets, named).drop("_known", "_runs")
+    return found.withColumn(secrets, named).drop("_known", "_rest", "_runs")
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
