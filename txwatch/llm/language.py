@@ -46,18 +46,20 @@ def learn_languages(
     Reads at most about ``texts`` texts per language (times two, by chance of
     the hash), ``chars`` characters from the middle of each.  The choice
     depends on a hash of the text only, so equal input gives equal results.
+    Copies of a text count once, and every language with text has a dictionary.
     """
     rows = labelled.filter(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    scale = 1 << 30
+    place = F.pmod(F.xxhash64("text"), F.lit(scale))
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"), F.min(place).alias("least")).collect()
     if not counts:
         return {}
-    scale = 1 << 30
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(scale, scale * texts // n + 1))))
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(scale, max(scale * texts // r["n"], r["least"]) + 1))))
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - chars) / 2).cast("int"))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(scale)) < share[F.col("lang")]).select(
+    chosen = rows.filter(place < share[F.col("lang")]).select(
         "lang", F.substring("text", middle, F.lit(chars)).alias("piece")
     )
-    pieces: dict[str, set[str]] = {k: set() for k in counts}
+    pieces: dict[str, set[str]] = {r["lang"]: set() for r in counts}
     for r in chosen.distinct().collect():
         pieces[r["lang"]].add(r["piece"])
     return {k: "\n".join(sorted(v)[: 2 * texts]).lower().encode() for k, v in sorted(pieces.items()) if v}
