@@ -11,6 +11,8 @@ Everything is a Spark expression, so the scan runs inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +69,17 @@ def window_entropy(candidate: Column, window: int = WINDOW) -> Column:
     ``window`` neighbouring ASCII characters.
 
     The state holds the count of each character and the sum of c*log2(c);
-    a step adds the entering character and takes off the leaving one.
+    a step adds the entering character and takes off the leaving one.  Both come
+    from arrays that are made once, so the cost follows the length.
     """
     weight = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(0.0)
-    code_at = lambda i: F.ascii(F.substring(candidate, i, F.lit(1)))
+    codes = F.transform(F.split(candidate, ""), F.ascii)
+    # Before the window is full nothing leaves it.
+    leaving = F.concat(F.array_repeat(F.lit(-1), window), codes)
+    steps = F.slice(F.arrays_zip(codes.alias("enters"), leaving.alias("leaves")), 1, F.char_length(candidate))
 
-    def step(state: Column, i: Column) -> Column:
-        enters = code_at(i)
-        leaves = F.when(i > window, code_at(i - window)).otherwise(-1)
-        counts = state["counts"]
+    def step(state: Column, x: Column) -> Column:
+        enters, leaves, counts, seen = x["enters"], x["leaves"], state["counts"], state["seen"] + 1
         gains, loses = F.element_at(counts, enters + 1), F.element_at(counts, F.greatest(leaves, F.lit(0)) + 1)
         changed = F.transform(
             counts, lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int")
@@ -85,23 +89,28 @@ def window_entropy(candidate: Column, window: int = WINDOW) -> Column:
             weight(gains + 1) - weight(gains) + F.when(leaves >= 0, weight(loses - 1) - weight(loses)).otherwise(0.0),
         ).otherwise(0.0)
         entropy = F.log2(F.lit(float(window))) - total / window
-        best = F.when(i >= window, F.greatest(state["best"], entropy)).otherwise(state["best"])
-        return F.struct(changed.alias("counts"), total.alias("total"), best.alias("best"))
+        best = F.when(seen >= window, F.greatest(state["best"], entropy)).otherwise(state["best"])
+        return F.struct(changed.alias("counts"), total.alias("total"), best.alias("best"), seen.alias("seen"))
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(candidate)), start, step, lambda s: s["best"])
+    start = F.struct(
+        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit(0).alias("seen")
+    )
+    return F.aggregate(steps, start, step, lambda s: s["best"])
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """``text`` with spaces in place of ``spans``, which are sorted by start."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+def _replaced(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``by(new, length)`` in place of each of ``spans``, which are
+    sorted by start.  A span that overlaps earlier ones is not ``new``, and only
+    its rest counts.  Parts are joined at the end, so the text is copied once."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, s: Column) -> Column:
         first, end = F.greatest(state["at"], s["start"]), F.greatest(state["at"], s["end"])
         before = F.substring(text, state["at"] + 1, first - state["at"])
-        return F.struct(end.alias("at"), F.concat(state["out"], before, F.repeat(F.lit(" "), end - first)).alias("out"))
+        return F.struct(end.alias("at"), F.array_append(F.array_append(state["parts"], before), by(s["start"] >= state["at"], end - first)).alias("parts"))
 
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    rest = lambda s: F.substring(text, s["at"] + 1, F.char_length(text))
+    return F.aggregate(spans, start, step, lambda s: F.array_join(F.array_append(s["parts"], rest(s)), ""))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets", allowed: str = ALLOWED) -> DataFrame:
@@ -116,7 +125,7 @@ def find_secrets(docs: DataFrame, text: str = "text", secrets: str = "secrets",
     guards = (ASSIGNMENT, "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}")
     known = F.concat(*(_places(body, k, i, p, g, n, guard) for i, ((k, p, g, n), guard) in enumerate(zip(PATTERNS, guards))))
     covered = F.array_sort(F.concat("_known", _places(body, "allowed", len(PATTERNS), allowed, 2, 1, allowed)))
-    rest = F.when(body.rlike(CANDIDATE), _blanked(body, covered)).otherwise(F.lit(""))
+    rest = F.when(body.rlike(CANDIDATE), _replaced(body, covered, lambda new, length: F.repeat(F.lit(" "), length))).otherwise(F.lit(""))
     runs = _places(F.col("_rest"), "random", len(PATTERNS), CANDIDATE, 2, WINDOW, CANDIDATE)
 
     def limit(run: Column) -> Column:
@@ -138,17 +147,8 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
     """Replace every secret in ``text`` by ``mask``; overlapping secrets
     become one mask.  Texts without secrets stay as they are, null included."""
     found = find_secrets(docs, text, "_secrets")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, s: Column) -> Column:
-        new = s["start"] >= state["at"]
-        before = F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"])
-        out = F.when(new, F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
-
-    rest = lambda s: F.concat(s["out"], F.substring(F.col(text), s["at"] + 1, F.char_length(F.col(text))))
-    masked = F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, step, rest)).otherwise(F.col(text))
-    return found.withColumn(text, masked).drop("_secrets")
+    masked = _replaced(F.col(text), F.col("_secrets"), lambda new, length: F.when(new, mask).otherwise(""))
+    return found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(F.col(text))).drop("_secrets")
 
 
 def secret_digests(docs: DataFrame) -> DataFrame:
