@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from txwatch import schemas as S
 from txwatch.operators import ingest
 from txwatch.plans import streams
+from txwatch.sources.tables import TableStore
 from txwatch.streaming import queries as Q
 from txwatch.streaming import watermark
 
@@ -116,7 +117,7 @@ def test_tumbling_stream(spark, e3):
 def test_alert_store_merge_is_idempotent(spark, e3):
     from txwatch.operators import rules
     from txwatch.plans import detection
-    from txwatch.sources.tables import TableStore, new_run_folder
+    from txwatch.sources.tables import new_run_folder
 
     acc = ingest.accepted(ingest.classified_messages(spark.read.parquet(f"{e3}/tx_messages.parquet")))
     detected = rules.detect_fraud(acc, keep=ingest.ORDER_COLUMNS)
@@ -157,3 +158,40 @@ def test_heavy_user_window_alerts_every_transaction_once(spark, tmp_path):
     batch = {(r.transaction_id, r.window_start.strftime("%H:%M"), r.user_id)
              for r in watermark.replayed_travel_alerts(acc).collect()}
     assert batch == {g[:3] for g in got}
+
+
+def test_landing_a_batch_never_reads_the_ledger(spark, tmp_path):
+    # Made-up ledger with one of the streamed transactions.
+    folder = str(tmp_path / "data")
+    old = ("a1", "user-a", dt.datetime(2024, 1, 1, 9), "Fuel", None, "USA", dt.datetime(2024, 1, 1, 9))
+    rows = [_message(i, i // 2, t, "USA", i) for i, t in enumerate(["a1", "b1", "b1", "c1", "a1", "d1"])]
+    _write_tables(spark, folder, rows, [old])
+    read = []
+    for hour in range(3):
+        spark.createDataFrame(rows[2 * hour : 2 * hour + 2], S.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/live")
+        store = TableStore(spark, f"{folder}/store", {S.LEDGER: [f"{folder}/ledger.parquet"]})
+        stream = spark.readStream.schema(S.MESSAGE_SCHEMA).parquet(f"{folder}/live")
+        query = Q.start_ledger_query(stream, store, f"{folder}/checkpoint")
+        query.processAllAvailable()
+        read.append({s["description"].split("/")[-1].rstrip("]"): s["numInputRows"] for p in query.recentProgress for s in p["sources"] if s["numInputRows"]})
+        query.stop()
+    assert sorted(r.transaction_id for r in spark.read.parquet(f"{folder}/store/ledger").collect()) == ["b1", "c1", "d1"]
+    assert read == [{"live": 2, "ledger.parquet": 1}, {"live": 2}, {"live": 2}]
+
+
+def test_heavy_window_spreads_over_join_keys(spark, tmp_path):
+    # Made-up emitted rows of one user in one window.
+    window = F.struct(F.lit(dt.datetime(2024, 1, 1, 10)).alias("start"), F.lit(dt.datetime(2024, 1, 1, 10, 10)).alias("end"))
+    place = F.array(F.when(F.col("id") % 7 == 0, "UK").otherwise("USA"))
+    first = F.struct(F.lit(dt.datetime(2024, 1, 1, 11)).alias("broker_time"), F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"))
+    batch = spark.range(2000).select(
+        window.alias("window"), F.lit("h").alias("user_id"), F.col("id").cast("string").alias("transaction_id"), place.alias("locations"), first.alias("first"))
+    hits = Q.travel_alerts(batch.hint("merge"))
+    assert hits.count() == 2000
+    join = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = Q.travel_alerts(batch.hint("merge")).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", join)
+    assert len(sizes) > 4 and max(r["count"] for r in sizes) < 1000

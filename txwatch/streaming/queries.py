@@ -1,14 +1,15 @@
-"""The three streaming queries of the detection job and their sinks.
+"""The streaming queries of the detection job and their sinks.
 
 Each query has its own checkpoint and writes through ``foreachBatch`` into
 its own folder of the store (concurrent writers never share a folder):
 
-* ledger: rejected messages to ``quarantine``, tagged with their batch id and
-  stored once per batch, and new transactions to ``ledger``, first arrival
-  winning, by insert-if-absent;
-* high value: one alert per transaction id into ``alerts_high_value``, by
-  insert-if-absent on the alert id (a resent transaction arrives in a later
-  batch and finds its alert stored);
+* quarantine: rejected messages with their reason, tagged with their batch id
+  and stored once per batch;
+* ledger: new transactions, first arrival winning.  Keyed state knows every
+  transaction id that has arrived or was in the ledger before the first
+  micro-batch, so landing a micro-batch never reads the ledger;
+* high value: one alert per transaction id into ``alerts_high_value``, by the
+  same kind of state;
 * travel: a stateful aggregation per (window, user, transaction id) under
   an event-time watermark, emitted in append mode when the watermark passes
   the window's end; the micro-batch then keeps the windows with more than
@@ -50,26 +51,62 @@ QUARANTINE = "quarantine"
 HIGH_VALUE_ALERTS = "alerts_high_value"
 TRAVEL_ALERTS = "alerts_travel"
 ORDER = ingest.ORDER_COLUMNS
+#: Parts of a (window, user) in the join that gives alerts their window's locations.
+SALTS = 16
 _BATCH_ID = T.StructField("batch_id", T.LongType())
 QUARANTINE_STORE_SCHEMA = T.StructType(S.QUARANTINE_SCHEMA.fields + [_BATCH_ID])
 TRAVEL_STORE_SCHEMA = T.StructType(S.DETECTED_ALERT_SCHEMA.fields + [_BATCH_ID])
 
 
-def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Quarantine a micro-batch's rejected messages and land its new
-    transactions in the ledger.  Empty batches write nothing."""
-    if batch.isEmpty():
-        return
-    classified = ingest.classified_messages(batch).persist()
-    try:
-        sinks.append_once_per_batch(store, QUARANTINE, ingest.rejected(classified), batch_id, QUARANTINE_STORE_SCHEMA)
-        rows = ingest.to_ledger_rows(ingest.accepted(classified), keep=ORDER)
-        first = sinks.first_per_key(rows, ["transaction_id"], ORDER)
-        sinks.insert_if_absent(
-            store, S.LEDGER, first, ["transaction_id"], S.LEDGER_SCHEMA, returning=False, micro_batch=True
-        )
-    finally:
-        classified.unpersist()
+#: The arrival time of what was stored before the first micro-batch.
+BEFORE = 0
+
+
+def first_arrivals(rows: DataFrame, key: str, order: list[str], earlier: DataFrame | None = None) -> DataFrame:
+    """The streamed ``rows`` whose ``key`` has not arrived before, one per key,
+    for output mode update.
+
+    Within a micro-batch the smallest ``order`` wins.  All rows of a micro-batch
+    carry its time, which a replay repeats, so a key is new if its first and its
+    last arrival are the same.  ``earlier`` streams rows that are stored already;
+    their keys never count as new.  The state keeps a row per key for good and
+    assumes that nothing else writes to the table.
+    """
+    payload = F.struct(*[c for c in rows.columns if c != key and c not in order])
+    timed = rows.select(key, F.unix_micros(F.current_timestamp()).alias("_arrival"), *order, payload.alias("_row"))
+    if earlier is not None:
+        empty = [F.lit(None).cast(timed.schema[c].dataType).alias(c) for c in [*order, "_row"]]
+        timed = timed.unionByName(earlier.select(key, F.lit(BEFORE).cast("long").alias("_arrival"), *empty))
+    arrivals = timed.groupBy(key).agg(
+        F.min_by("_row", F.struct("_arrival", *order)).alias("_row"), F.min("_arrival").alias("_first"), F.max("_arrival").alias("_last")
+    )
+    return arrivals.filter((F.col("_first") == F.col("_last")) & (F.col("_first") > BEFORE)).select(key, "_row.*")
+
+
+def stored_earlier(stream: DataFrame, store: TableStore, table: str, key: str) -> DataFrame | None:
+    """A stream over the keys that ``table`` held before the store's own rows."""
+    out = None
+    for location in store.seeds.get(table, []):
+        keys = stream.sparkSession.readStream.schema(f"{key} string").parquet(location)
+        out = keys if out is None else out.unionByName(keys)
+    return out
+
+
+def new_transactions(stream: DataFrame, store: TableStore) -> DataFrame:
+    """Ledger rows of transactions that arrive for the first time."""
+    rows = ingest.to_ledger_rows(ingest.accepted(ingest.classified_messages(stream)), keep=ORDER)
+    return first_arrivals(rows, "transaction_id", ORDER, stored_earlier(stream, store, S.LEDGER, "transaction_id"))
+
+
+def new_high_value_alerts(stream: DataFrame, store: TableStore, threshold: float) -> DataFrame:
+    """HIGH_VALUE alerts of transactions that have none yet."""
+    hits = high_value(ingest.accepted(ingest.classified_messages(stream)), threshold)
+    rows = hits.select("transaction_id", "user_id", high_value_details().alias("details"), *ORDER)
+    kind, window = F.lit(S.HIGH_VALUE), F.lit(None).cast("timestamp")
+    return first_arrivals(rows, "transaction_id", ORDER, stored_earlier(stream, store, HIGH_VALUE_ALERTS, "transaction_id")).select(
+        alert_identity_id(kind, "transaction_id", window).alias("alert_id"), "user_id", "transaction_id", kind.alias("fraud_type"),
+        window.alias("window_start"), F.current_timestamp().alias("detection_time"), "details",
+    )
 
 
 def _one_per_identity(alerts: DataFrame) -> DataFrame:
@@ -78,22 +115,6 @@ def _one_per_identity(alerts: DataFrame) -> DataFrame:
     return conform(sinks.first_per_key(keyed, ["alert_id"], ORDER), S.DETECTED_ALERT_SCHEMA)
 
 
-def high_value_batch(store: TableStore, batch: DataFrame, threshold: float) -> None:
-    """Store one HIGH_VALUE alert per transaction id of a micro-batch."""
-    if batch.isEmpty():
-        return
-    acc = ingest.accepted(ingest.classified_messages(batch))
-    hits = high_value(acc, threshold).select(
-        "user_id", "transaction_id", F.lit(S.HIGH_VALUE).alias("fraud_type"),
-        F.lit(None).cast("timestamp").alias("window_start"), F.current_timestamp().alias("detection_time"),
-        high_value_details().alias("details"), *ORDER,
-    )
-    sinks.insert_if_absent(
-        store, HIGH_VALUE_ALERTS, _one_per_identity(hits), ["alert_id"], S.DETECTED_ALERT_SCHEMA, returning=False,
-        micro_batch=True,
-    )
-
-
 def travel_windows(
     stream: DataFrame, size: str, slide: str | None, delay: str, watermarks: DataFrame | None = None
 ) -> DataFrame:
@@ -133,43 +154,56 @@ def travel_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     batch = batch.persist()
     try:
         if not batch.isEmpty():
-            _store_travel(store, batch, batch_id)
+            alerts = _one_per_identity(travel_alerts(batch))
+            sinks.append_once_per_batch(store, TRAVEL_ALERTS, alerts, batch_id, TRAVEL_STORE_SCHEMA)
     finally:
         batch.unpersist()
 
 
-def _store_travel(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+def travel_alerts(batch: DataFrame) -> DataFrame:
+    """Alerts, with their message order, for the emitted rows whose window
+    shows several locations."""
     keys = ["window", "user_id"]
     # A set of location sets is as long as its number of locations allows, however many transactions a window has.
     locations = F.array_sort(F.array_distinct(F.flatten(F.collect_set("locations"))))
     flagged = batch.groupBy(*keys).agg(locations.alias("window_locations")).filter(F.size("window_locations") > 1)
-    hits = batch.join(flagged, keys).select(
+    # A stream's joins are not split at run time, so a heavy user's window is dealt out by transaction beforehand.
+    flagged = flagged.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = batch.withColumn("salt", F.pmod(F.xxhash64("transaction_id"), F.lit(SALTS)).cast("int"))
+    hits = salted.join(flagged, [*keys, "salt"]).select(
         "user_id", "transaction_id", F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"), F.col("window_locations").alias("locations"), "first.*",
     )
-    alerts = hits.select(
+    return hits.select(
         "user_id", "transaction_id", F.lit(S.IMPOSSIBLE_TRAVEL).alias("fraud_type"), "window_start",
         F.current_timestamp().alias("detection_time"), travel_details().alias("details"), *ORDER,
     )
-    sinks.append_once_per_batch(store, TRAVEL_ALERTS, _one_per_identity(alerts), batch_id, TRAVEL_STORE_SCHEMA)
 
 
-def start_ledger_query(stream: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
+def _start_appending(rows: DataFrame, store: TableStore, table: str, schema: T.StructType, checkpoint: str, mode: str) -> StreamingQuery:
+    """Append each micro-batch's rows to ``table``, once even if it is replayed."""
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: land_batch(store, df, batch_id))
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(lambda df, batch_id: sinks.append_once_per_batch(store, table, df, batch_id, schema))
         .option("checkpointLocation", checkpoint)
         .start()
     )
 
 
+def start_quarantine_query(stream: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
+    rejected = ingest.rejected(ingest.classified_messages(stream))
+    return _start_appending(rejected, store, QUARANTINE, QUARANTINE_STORE_SCHEMA, checkpoint, "append")
+
+
+def start_ledger_query(stream: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
+    return _start_appending(new_transactions(stream, store), store, S.LEDGER, S.LEDGER_SCHEMA, checkpoint, "update")
+
+
 def start_high_value_query(
     stream: DataFrame, store: TableStore, checkpoint: str, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> StreamingQuery:
-    return (
-        stream.writeStream.foreachBatch(lambda df, _id: high_value_batch(store, df, threshold))
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+    alerts = new_high_value_alerts(stream, store, threshold)
+    return _start_appending(alerts, store, HIGH_VALUE_ALERTS, S.DETECTED_ALERT_SCHEMA, checkpoint, "update")
 
 
 def start_travel_query(
