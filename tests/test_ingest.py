@@ -226,3 +226,11 @@ def test_values_of_other_types_and_trailing_text_give_nulls(spark):
     after = [(i, '{"transaction_id": "t", %s}%s' % (fields, end)) for i, end in enumerate((" x", '{"a": 1}', ', {"a": 1}', "}", "]", ","))]
     for row in ingest.parse_messages(spark.createDataFrame(after, "i int, value string"), keep=["i"]).collect():
         assert set(row[1:]) == {None}, after[row["i"]]
+
+
+def test_text_after_the_object_is_no_object(spark):
+    body = '{"transaction_id":"t","user_id":"u","device":{"os":"x"}}'
+    bodies = [body, body + " ", body + ", 1", body + ',"x"', body + ",[1]", body + "] x", body + body, body.replace('"u"', '"u} x"')]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "id int, value string")
+    got = {r.id: r.transaction_id for r in ingest.parse_messages(rows, keep=["id"]).collect()}
+    assert got == {i: "t" if i in (0, 1, 7) else None for i in range(len(bodies))}

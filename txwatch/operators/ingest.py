@@ -33,8 +33,8 @@ def _non_finite(amount: Column) -> Column:
 
 # Texts that from_json may have made of a number, a boolean, an object or an array.
 UNQUOTED = r"(?s)^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|\{.*\}|\[.*\])$"
-# What can follow an object's end only inside a string or after the whole object.
-TRAILING = r"\}\s*([^\s,\]}]|,\s*\{|[,\]}]\s*$)"
+# Text after a closing brace: the rest of an outer object, part of a string, or more than one value.
+TRAILING = r"\}\s*\S"
 # Numbers that from_json reads, though strict JSON has none.
 NON_FINITE = r":\s*[+-]?(NaN|Infinity|INF)\b"
 
