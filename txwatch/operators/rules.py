@@ -18,11 +18,13 @@ execution splits it, as both sides of the join come straight from files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions import alert_identity_id, iso_utc_text
-from txwatch.schemas import HIGH_VALUE, IMPOSSIBLE_TRAVEL
+from txwatch.schemas import HIGH_VALUE, IMPOSSIBLE_TRAVEL, SUM_TYPE
 from txwatch.sources.tables import stored
 
 WINDOW_SIZE = "10 minutes"
@@ -199,3 +201,46 @@ def missing_alerts(ledger: DataFrame, alerts: DataFrame, **rule_args) -> DataFra
     return called.join(stored, ["transaction_id", "fraud_type"], "left_anti").select(
         "user_id", "transaction_id", "fraud_type", "window_start"
     )
+
+
+THRESHOLDS = (1000, 2500, 5000, 7500)
+WINDOW_MINUTES = (6, 10, 20, 30)
+
+
+def rule_sensitivity(ledger: DataFrame, thresholds: tuple[int, ...] = THRESHOLDS, minutes: tuple[int, ...] = WINDOW_MINUTES) -> DataFrame:
+    """What each rule would flag at other settings: fraud_type, setting,
+    flagged_transactions, flagged_users, flagged_amount and flagged_pct.
+
+    All settings share one pass.  Travel windows slide by half their length, so
+    a window is two neighbouring slots of that half, and all of a slot's rows lie
+    in the same two windows.  Rows therefore shrink to one per user, setting and
+    slot, whose locations only need comparing with the slots beside it.
+    """
+    over = ledger.select("user_id", "amount", F.explode(F.array(*map(F.lit, thresholds))).alias("setting")).filter("amount > setting")
+    high = over.groupBy("setting", "user_id").agg(F.count("*").alias("n"), F.sum("amount").alias("amount")).withColumn("fraud_type", F.lit(HIGH_VALUE))
+
+    slot = F.floor(F.unix_micros("event_time") / (F.col("setting") * 30_000_000))
+    slots = (
+        ledger.select("user_id", "event_time", "location", "amount", F.explode(F.array(*map(F.lit, minutes))).alias("setting"))
+        .groupBy("user_id", "setting", slot.alias("slot"))
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), F.min("location").alias("low"), F.max("location").alias("high"))
+    )
+    order = Window.partitionBy("user_id", "setting").orderBy("slot")
+
+    def differs(beside: Callable[..., Column], step: int) -> Column:
+        """Whether the window of a slot and the one beside it has several locations."""
+        near = beside("slot").over(order) == F.col("slot") + step
+        other = lambda name: F.when(near, beside(name).over(order))
+        return F.coalesce(F.least("low", other("low")) != F.greatest("high", other("high")), F.lit(False))
+
+    travel = slots.withColumn("hit", differs(F.lag, -1) | differs(F.lead, 1)).filter("hit").withColumn("fraud_type", F.lit(IMPOSSIBLE_TRAVEL))
+    hits = high.unionByName(travel.select(high.columns)).groupBy("fraud_type", "setting", "user_id").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    found = hits.groupBy("fraud_type", "setting").agg(F.sum("n").alias("n"), F.count("*").alias("users"), F.sum("amount").cast(SUM_TYPE).alias("amount"))
+    settings = [(HIGH_VALUE, t) for t in thresholds] + [(IMPOSSIBLE_TRAVEL, m) for m in minutes]
+    every = ledger.sparkSession.createDataFrame(settings, "fraud_type string, setting int")
+    total = ledger.agg(F.count("*").alias("total"))  # one row
+    zero = lambda name: F.coalesce(name, F.lit(0))
+    return every.join(found, ["fraud_type", "setting"], "left").crossJoin(total).select(
+        "fraud_type", "setting", zero("n").alias("flagged_transactions"), zero("users").alias("flagged_users"),
+        zero("amount").cast(SUM_TYPE).alias("flagged_amount"), F.when(F.col("total") > 0, 100.0 * zero("n") / F.col("total")).otherwise(0.0).alias("flagged_pct"),
+    )
