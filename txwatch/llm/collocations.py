@@ -31,7 +31,7 @@ LONGEST = 5
 LEAST_COUNT = 100
 BEST = 2000
 #: Parts of the collection; phrases can join in after each.
-SHARDS = 3
+SHARDS = 2
 #: Size of the table of frequent phrases that scans carry, as a power of two: 8 MB.
 BITS = 26
 #: The ranking takes the best of so many parts of a language first.
