@@ -18,9 +18,9 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -41,7 +41,7 @@ WORD_END = "</w>"
 NEVER = 1 << 60
 NONE = -1
 #: Different chunks of text whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -61,13 +61,14 @@ def _marked(token: str) -> str:
 
 
 class Remembered(dict):
-    """Ids by chunk, found by ``encode`` when first asked for.  Starts anew
-    when full, and leaves out long chunks, so its memory is bounded."""
+    """Ids by chunk, packed as 32-bit integers, found by ``encode`` when first
+    asked for.  Starts anew when full, and leaves out long chunks, so its
+    memory is bounded."""
 
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         self.encode = encode
 
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
+    def __missing__(self, chunk: str) -> bytes:
         ids = self.encode(chunk)
         if len(chunk) <= 64:
             if len(self) >= REMEMBERED:
@@ -101,7 +102,6 @@ class WordEncoder:
             pair = (vocabulary[left], vocabulary[right])
             self.rank[pair] = rank
             self.parts[vocabulary[left + right]] = (*pair, rank)
-        self.word = lru_cache(maxsize=1 << 18)(self._word)
         self.bytes_shown = str.maketrans({chr(b): c for b, c in byte_characters().items()})
         self.compatible = lru_cache(maxsize=1 << 18)(self._compatible)
         self.remembered = Remembered(self.chunk)
@@ -130,8 +130,8 @@ class WordEncoder:
                     return False
         return True
 
-    def _word(self, piece: str) -> tuple[int, ...]:
-        """Ids of one word, by longest compatible matches with backtracking."""
+    def word(self, piece: str) -> bytes:
+        """Packed ids of one word, by longest compatible matches with backtracking."""
         shown = piece.encode().decode("latin-1").translate(self.bytes_shown)
         shown = shown[:-1] + chr(ord(shown[-1]) + LAST)
         size, length, shorter, compatible = len(shown), self.length, self.shorter, self.compatible
@@ -151,31 +151,31 @@ class WordEncoder:
                 last = path.pop()
                 at -= length[last]
                 token = shorter[last]
-        return tuple(path)
+        return array("i", path).tobytes()
 
-    def chunk(self, chunk: str) -> tuple[int, ...]:
-        """Ids of a stretch of text without white space."""
-        if chunk.isascii() and chunk.isalpha():
-            return self.word(chunk.lower())
-        lowered = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return tuple(chain.from_iterable(map(self.word, PIECES.findall(lowered))))
+    def chunk(self, chunk: str) -> bytes:
+        """Packed ids of a stretch of text without white space."""
+        lowered = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        # A word met with a capital or a comma is encoded once; beyond ASCII, lower-casing a word again could change it.
+        return b"".join(self.remembered[w] if w != chunk and w.isascii() else self.word(w) for w in PIECES.findall(lowered))
 
-    def _plain(self, text: str) -> Iterator[tuple[int, ...]]:
+    def _plain(self, text: str) -> Iterator[bytes]:
         chunks = regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split()
         return map(self.remembered.__getitem__, chunks)
 
-    def encode(self, text: str | None) -> list[int]:
+    def packed(self, text: str | None) -> bytes:
+        """Ids of a text as 32-bit integers."""
         if not text:
-            return []
+            return b""
         if self.special_pattern is None or "<" not in text:
-            return list(chain.from_iterable(self._plain(text)))
-        out: list[int] = []
+            return b"".join(self._plain(text))
+        out: list[bytes] = []
         for i, part in enumerate(self.special_pattern.split(text)):
-            if i % 2:
-                out.append(self.special[part])
-            else:
-                out.extend(chain.from_iterable(self._plain(part)))
-        return out
+            out += [np.int32(self.special[part]).tobytes()] if i % 2 else self._plain(part)
+        return b"".join(out)
+
+    def encode(self, text: str | None) -> list[int]:
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
 
 class TokenTable:
@@ -228,9 +228,9 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         tool = encoder(definition.value)
-        rows = [np.array(tool.encode(t.as_py()), np.int32) for t in texts]
-        offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        rows = [tool.packed(t.as_py()) for t in texts]
+        offsets = np.cumsum([0, *map(len, rows)]) // np.int32().itemsize
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
