@@ -31,8 +31,7 @@ RULES = (
 )
 #: Share of a score that follows links; the rest stays with the seeds.
 DAMPING = 0.85
-STEPS = 20
-#: The propagation ends when no host's score changes by more.
+#: The propagation ends when no host's score changes by more.  As damping shrinks every change, it always does.
 TOLERANCE = 0.001
 #: A host with at least this distrust, and more distrust than trust, is blocked.
 LIMIT = 0.5
@@ -109,7 +108,7 @@ def host_scores(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed"))
     start = stored(start, "host-start")
     scores = start.select(F.col("host").alias("node"), "kind", F.col("seed").alias("score"))
-    for _ in range(STEPS):
+    while True:
         moved = ways.join(scores, ["kind", "node"]).groupBy("kind", F.col("to").alias("host")).agg(F.sum(F.col("part") * F.col("score")).alias("moved"))
         next_scores = stored(
             start.join(moved, ["kind", "host"], "left").select(
@@ -119,7 +118,7 @@ def host_scores(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         )
         change = next_scores.join(scores.withColumnRenamed("score", "old"), ["kind", "node"]).agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
         scores = next_scores
-        if not change or change <= TOLERANCE:
+        if not change or change <= TOLERANCE:  # none at all without hosts
             break
     of = lambda kind: F.max(F.when(F.col("kind") == kind, F.least("score", F.lit(1.0)))).alias(kind)
     return scores.groupBy(F.col("node").alias("host")).agg(of("trust"), of("distrust"))

@@ -177,12 +177,16 @@ class LicenceScanner:
             for owner in self.phrases_at[state]:
                 if matched >= self.sizes[owner]:
                     phrases.append((self.labels[owner], expected + 1 - self.sizes[owner], expected + 1))
-            if stretches and stretches[-1][0] == expected + 1 - matched:
-                stretches.pop()
-            stretches.append((expected + 1 - matched, expected + 1, state))
+            start, owners = expected + 1 - matched, self.automaton.owners[state]
+            if stretches and stretches[-1][0] == start:
+                # The stretch has grown; the shorter one stays for templates that go on differently.
+                _, end, shorter = stretches.pop()
+                if not shorter <= owners:
+                    stretches.append((start, end, shorter - owners))
+            stretches.append((start, expected + 1, owners))
         return {"n_words": len(found), "phrases": phrases, "spans": self._chain(stretches)}
 
-    def _chain(self, stretches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+    def _chain(self, stretches: list[tuple[int, int, set[int]]]) -> list[tuple[str, int, int, float]]:
         open_spans: dict[int, list[int]] = {}
         spans = []
 
@@ -190,8 +194,8 @@ class LicenceScanner:
             start, end, covered = open_spans.pop(owner)
             spans.append((self.labels[owner], start, end, min(1.0, covered / self.sizes[owner])))
 
-        for start, end, state in stretches:
-            for owner in self.automaton.owners[state]:
+        for start, end, owners in stretches:
+            for owner in owners:
                 if owner >= self.templates or end - start < min(LEAST_STRETCH, self.sizes[owner]):
                     continue
                 if owner in open_spans and start - open_spans[owner][1] > GAP:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txwatch.llm.storage import read, stored
+from txwatch.llm.storage import numbered, read, stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 PASSES = 3
@@ -51,7 +51,9 @@ def cyclic_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     return sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int")))
 
 
-def mix_sources(docs: DataFrame, weigh=cyclic_weights, budget: float = 1.0, passes: int = PASSES, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weigh=cyclic_weights, budget: float = 1.0, passes: int = PASSES, seed: int = 0, key: str = "doc_id"
+) -> DataFrame:
     """The share of every document in a mix of the sources.
 
     Needs doc_id, text and source; returns doc_id, size (words), source_size,
@@ -63,12 +65,13 @@ def mix_sources(docs: DataFrame, weigh=cyclic_weights, budget: float = 1.0, pass
     at which a source reaches its target is taken in part.  A null text has
     no words; null is a source like any other.  The order is a hash of doc_id
     and the seed, so a rerun gives the same mix; rows with equal doc_id are
-    delivered one after the other.
+    delivered one after the other.  Another ``key`` may name the rows; its
+    values then stand in doc_id.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
     sized = stored(
         docs.select(
-            "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"), order.alias("order")
+            F.col(key).alias("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"), order.alias("order")
         ).withColumn("part", F.pmod(F.shiftrightunsigned("order", 40), F.lit(PARTS)).cast("int")),
         "mix-sizes",
     )
@@ -108,13 +111,14 @@ def draw_mix(docs: DataFrame, weigh=cyclic_weights, budget: float = 1.0, passes:
 
     Documents stay whole: the one at which a source reaches its target comes
     in if at least half of it is taken.  Documents without words are left out.
-    Needs doc_id to be unique.
+    Every row counts, whether its doc_id is null, repeated or neither.
     """
-    mix = mix_sources(docs, weigh, budget, passes, seed).filter("taken > 0").select(
-        "doc_id",
+    rows = numbered(docs)
+    mix = mix_sources(rows, weigh, budget, passes, seed, "_row").filter("taken > 0").select(
+        F.col("doc_id").alias("_row"),
         F.col("finish").alias("_finish"),
         F.col("lap").alias("_lap"),
         F.floor((F.col("taken") + F.col("size") / 2) / F.col("size")).cast("int").alias("_times"),
     )
-    repeated = docs.join(mix.filter("_times > 0"), "doc_id").withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-    return repeated.orderBy(F.col("_finish") + F.col("_pass") * F.col("_lap"), "doc_id").select(docs.columns)
+    repeated = rows.join(mix.filter("_times > 0"), "_row").withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
+    return repeated.orderBy(F.col("_finish") + F.col("_pass") * F.col("_lap"), "doc_id", "_row").select(docs.columns)
