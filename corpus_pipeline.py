@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.llm import bpe, duplicates, language, mixing, secrets
-from txwatch.llm.storage import read, stored
+from txwatch.llm.storage import numbered, read, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,9 +23,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
-    kept = duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near-duplicates, repeated rows
+    included.  Documents without an id are compared like others."""
+    rows = numbered(docs)
+    kept = duplicates.near_duplicates(rows, "_row").filter("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
