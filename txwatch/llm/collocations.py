@@ -45,6 +45,8 @@ PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 10 if chr(b) in ".,;:!?\n\v\f\r
 #: Between pieces; no text has this byte.
 BREAK = b"\xff"
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: All bits of a phrase hash but the three that tell its length.
+LENGTH_FREE = ~np.uint64(7)
 #: With this seed the hash of a word is the one that Spark's xxhash64 gives.
 SEED = 42
 
@@ -112,36 +114,51 @@ def new_phrases(words: np.ndarray, salt: np.ndarray, frequent: np.ndarray, befor
         hashes = one_longer(hashes[:-1], words[length:])
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+    """Words of several documents at a time, with the hash of their language and
+    its place among the languages, which come last."""
+    for batch in batches:
+        ends = np.asarray(batch.column("words").offsets)
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + TOGETHER, "right")) - 1)
+            part = batch.slice(start, stop - start)
+            lang = part.column("lang").dictionary_encode()
+            salts = np.array([xxhash.xxh64_intdigest(x.as_py()) for x in lang.dictionary], np.uint64)
+            owner = np.repeat(np.asarray(lang.indices), np.diff(ends[start : stop + 1]))
+            yield np.asarray(part.column("words").flatten()).view(np.uint64), salts[owner], owner, lang.dictionary
+            start = stop
+
+
 def _counted(frequent: Broadcast, before: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count new phrases by their hash, whose lowest bits tell their length."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = before and before.value
-        for batch in batches:
-            ends = np.asarray(batch.column("words").offsets)[1:]
-            start = 0
-            while start < len(ends):
-                done = ends[start - 1] if start else np.asarray(batch.column("words").offsets)[0]
-                stop = max(start + 1, int(np.searchsorted(ends, done + TOGETHER, "right")))
-                part = batch.slice(start, stop - start)
-                words = np.asarray(part.column("words").flatten()).view(np.uint64)
-                lang = part.column("lang").dictionary_encode()
-                salts = np.array([xxhash.xxh64_intdigest(x.as_py()) for x in lang.dictionary], np.uint64)
-                owner = np.repeat(np.asarray(lang.indices), np.diff(np.asarray(part.column("words").offsets)))
-                for length, (at, hashes) in enumerate(new_phrases(words, salts[owner], frequent.value, known), 1):
-                    if len(at):
-                        hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                        at = at[first]
-                        phrases = words[at[:, None] + np.arange(length)].view(np.int64)
-                        offsets = pa.array(np.arange(len(at) + 1, dtype=np.int32) * length)
-                        yield pa.record_batch(
-                            [lang.dictionary.take(pa.array(owner[at])), pa.array(hashes.view(np.int64)),
-                             pa.ListArray.from_arrays(offsets, pa.array(phrases.ravel())), pa.array(counts.astype(np.int64))],
-                            ["lang", "hash", "phrase", "count"],
-                        )
-                start = stop
+        for words, salts, _, _ in parts(batches):
+            for length, (_, hashes) in enumerate(new_phrases(words, salts, frequent.value, known), 1):
+                found, counts = np.unique(hashes & LENGTH_FREE | np.uint64(length), return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "count"])
 
     return count
 
 
+def _named(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the frequent phrases by their words."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, salts, owner, langs in parts(batches):
+            for length, (at, hashes) in enumerate(new_phrases(words, salts, frequent.value, None), 1):
+                chosen = holds(frequent.value, hashes)
+                _, first, counts = np.unique(hashes[chosen], return_index=True, return_counts=True)
+                at = at[chosen][first]
+                phrases = words[at[:, None] + np.arange(length)].view(np.int64).ravel()
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(phrases))
+                yield pa.record_batch([langs.take(pa.array(owner[at])), lists, pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
+
+    return name
+
+
 def frequent_bits(phrases: DataFrame) -> np.ndarray:
     """The bits of the given phrases: BITS bounds what reaches the driver."""
     at = F.shiftrightunsigned("hash", 64 - BITS)
@@ -154,7 +171,11 @@ def frequent_bits(phrases: DataFrame) -> np.ndarray:
 
 def frequent_phrases(words: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS) -> DataFrame:
     """All phrases of up to LONGEST words that occur ``least`` times or more
-    in their language: lang, phrase (word hashes) and count."""
+    in their language: lang, phrase (word hashes) and count.
+
+    The cyclic scans count hashes, which are small to shuffle.  A last scan counts
+    the frequent ones by their words, so two phrases with one hash do no harm.
+    """
     context = words.sparkSession.sparkContext
     # What was frequent before each scan.  A scan counts what has joined in since its shard was scanned last.
     known = [np.zeros(1 << (BITS - 6), np.uint64)]
@@ -163,16 +184,18 @@ def frequent_phrases(words: DataFrame, least: int = LEAST_COUNT, shards: int = S
         step = len(known) - 1
         sent = [context.broadcast(known[step]), context.broadcast(known[step - shards]) if step >= shards else None]
         counts = words.filter(F.col("shard") == step % shards).select("lang", "words").mapInArrow(
-            _counted(*sent), "lang string, hash long, phrase array<long>, count long"
+            _counted(*sent), "hash long, count long"
         ).withColumn("since", F.lit(step))
         both = counts if totals is None else totals.unionByName(counts)
-        summed = both.groupBy("lang", "hash", "phrase").agg(F.sum("count").alias("count"), F.min("since").alias("since"))
+        summed = both.groupBy("hash").agg(F.sum("count").alias("count"), F.min("since").alias("since"))
         # Phrases that have met every shard and stayed rare are done.
         totals = stored(summed.filter((F.col("count") >= least) | (F.col("since") + shards - 1 > step)), "phrase-counts")
-        known.append(frequent_bits(totals.filter((F.col("count") >= least) & (F.size("phrase") < LONGEST))))
+        frequent = totals.filter(F.col("count") >= least)
+        known.append(frequent_bits(frequent.filter(F.col("hash").bitwiseAND(7) < LONGEST)))
         for broadcast in filter(None, sent):
             broadcast.unpersist()
-    return totals.filter(F.col("count") >= least).select("lang", "phrase", "count")
+    named = words.select("lang", "words").mapInArrow(_named(context.broadcast(frequent_bits(frequent))), "lang string, phrase array<long>, count long")
+    return named.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
 
 
 def scored(phrases: DataFrame, sizes: DataFrame) -> DataFrame:
