@@ -4,6 +4,7 @@ statement of the watermark."""
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,17 +167,19 @@ def test_landing_a_batch_never_reads_the_ledger(spark, tmp_path):
     old = ("a1", "user-a", dt.datetime(2024, 1, 1, 9), "Fuel", None, "USA", dt.datetime(2024, 1, 1, 9))
     rows = [_message(i, i // 2, t, "USA", i) for i, t in enumerate(["a1", "b1", "b1", "c1", "a1", "d1"])]
     _write_tables(spark, folder, rows, [old])
+    ledger = str(next(Path(f"{folder}/ledger.parquet").glob("part-*")))  # a single file, where other tests have a folder
     read = []
     for hour in range(3):
         spark.createDataFrame(rows[2 * hour : 2 * hour + 2], S.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/live")
-        store = TableStore(spark, f"{folder}/store", {S.LEDGER: [f"{folder}/ledger.parquet"]})
+        store = TableStore(spark, f"{folder}/store", {S.LEDGER: [ledger]})
         stream = spark.readStream.schema(S.MESSAGE_SCHEMA).parquet(f"{folder}/live")
         query = Q.start_ledger_query(stream, store, f"{folder}/checkpoint")
         query.processAllAvailable()
-        read.append({s["description"].split("/")[-1].rstrip("]"): s["numInputRows"] for p in query.recentProgress for s in p["sources"] if s["numInputRows"]})
+        sources = [s for p in query.recentProgress for s in p["sources"] if s["numInputRows"]]
+        read.append({"ledger" if "ledger" in s["description"] else "live": s["numInputRows"] for s in sources})
         query.stop()
     assert sorted(r.transaction_id for r in spark.read.parquet(f"{folder}/store/ledger").collect()) == ["b1", "c1", "d1"]
-    assert read == [{"live": 2, "ledger.parquet": 1}, {"live": 2}, {"live": 2}]
+    assert read == [{"live": 2, "ledger": 1}, {"live": 2}, {"live": 2}]
 
 
 def test_heavy_window_spreads_over_join_keys(spark, tmp_path):

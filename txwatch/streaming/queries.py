@@ -87,7 +87,9 @@ def stored_earlier(stream: DataFrame, store: TableStore, table: str, key: str) -
     """A stream over the keys that ``table`` held before the store's own rows."""
     out = None
     for location in store.seeds.get(table, []):
-        keys = stream.sparkSession.readStream.schema(f"{key} string").parquet(location)
+        # A stream takes a single file only where it is given as a pattern.
+        pattern = f"{location[:-1]}[{location[-1]}]"
+        keys = stream.sparkSession.readStream.schema(f"{key} string").parquet(pattern)
         out = keys if out is None else out.unionByName(keys)
     return out
 
