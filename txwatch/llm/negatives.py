@@ -256,6 +256,17 @@ def search(anchors: DataFrame, blocks: DataFrame, zones: DataFrame, count: int,
     return stored(found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best), "best-rows")
 
 
+def larger_teams(anchors: DataFrame) -> DataFrame:
+    """Neighbouring small teams as one, of up to twice ANCHORS: each team reads
+    its blocks anew, and many partitions leave many small teams."""
+    # One row per team.
+    sizes = anchors.groupBy("size", "team").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("size").orderBy("team").rowsBetween(Window.unboundedPreceding, -1)
+    grouped = sizes.withColumn("group", F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / ANCHORS))
+    names = grouped.select("team", F.min("team").over(Window.partitionBy("size", "group")).alias("joined"))
+    return stored(anchors.join(names, "team").drop("team").withColumnRenamed("joined", "team"), "teams")
+
+
 def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = POSITIVES, negatives: int = NEGATIVES, share: int = SHARE) -> DataFrame:
     """For every anchor and each of its ``positives`` the ``negatives`` rows of
     other labels that score highest, up to the positive's score and from
@@ -277,6 +288,7 @@ def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = POSITIVE
     count = max(1, zones.select("block").distinct().count())
     window = "of array<long>, low array<long>, high array<long>"
     anchors = stored(blocks.mapInArrow(_anchors, f"id long, label long, size int, vector array<double>, team long, {window}"), "anchors")
+    anchors = larger_teams(anchors)
     best = search(anchors, blocks, zones, count, True, positives)
     # The least score that negatives need, rounded up; above the positive's own if that is negative.
     low = F.expr(f"({share} * score + 99) div 100")
