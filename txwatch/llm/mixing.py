@@ -1,10 +1,10 @@
 """Mixing document sources to target weights by weighted fair queueing.
 
 Every source is a queue of its documents in shuffled order, repeated up to a
-number of passes.  A document's virtual finish time is the number of words
-its source has delivered by its end, divided by the source's weight; taking
-documents by finish time keeps the sources at their weights at every point of
-the mix, and the mix ends where the total budget is spent.
+number of passes.  A delivery's virtual finish time is the number of words
+its source has delivered by its end, divided by the source's weight.  All
+deliveries are sorted by finish time, which keeps the sources at their weights
+at every point of the mix, and the mix ends where the total budget is spent.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ WORDS = r"[^\x20\x09-\x0D]+"
 PASSES = 3
 #: Each source's queue is summed in so many parts, so that a source of any size spreads over the cluster.
 PARTS = 1024
+#: Documents longer than this share of the mix are delivered in pieces of that length, so that no source misses its target
+#: by more than about a piece.
+PIECES = 100_000
 
 
 def source_targets(sizes: DataFrame, budget: float = 1.0, passes: int = PASSES) -> DataFrame:
@@ -51,6 +54,33 @@ def cyclic_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     return sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int")))
 
 
+def delivered_words(queued: DataFrame, budget: float, passes: int) -> DataFrame:
+    """How many words each source has delivered when the budget is spent
+    (columns of, delivered), by sorting all deliveries.
+
+    ``queued`` has a row per document: of (its source), weight, source_size,
+    start (words before it in its queue), size and piece.  Deliveries are dealt
+    out by ranges of their finish time; the ranges before it give a range its
+    offset, so that no task holds more than a range.  Deliveries that finish
+    at the same time come in together or not at all.
+    """
+    pieces = queued.filter("size > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1)))).withColumn(
+        "nth", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("size") / F.col("piece"))))
+    )
+    end = F.least("size", F.col("nth") * F.col("piece"))
+    at = F.col("pass") * F.col("source_size") + F.col("start") + end
+    deliveries = pieces.select("of", at.alias("at"), (end - (F.col("nth") - 1) * F.col("piece")).alias("words"), (at / F.col("weight")).alias("finish"))
+    ranged = stored(deliveries.repartitionByRange("finish").withColumn("range", F.spark_partition_id()), "mix-deliveries")
+    # One row per range.
+    sums = ranged.groupBy("range").agg(F.sum("words").alias("in_range"))
+    earlier = F.sum("in_range").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    limit = F.round(F.sum("in_range").over(Window.partitionBy()) / passes * budget)
+    begun = sums.select("range", F.coalesce(earlier, F.lit(0)).alias("before"), limit.alias("limit")).filter("before < limit")
+    total = F.col("before") + F.sum("words").over(Window.partitionBy("range").orderBy("finish"))
+    inside = ranged.join(begun, "range").withColumn("total", total).filter("total <= limit")
+    return inside.groupBy("of").agg(F.max("at").alias("delivered"))
+
+
 def mix_sources(
     docs: DataFrame, weigh=cyclic_weights, budget: float = 1.0, passes: int = PASSES, seed: int = 0, key: str = "doc_id"
 ) -> DataFrame:
@@ -61,8 +91,8 @@ def mix_sources(
     finish (virtual time at which the document is first delivered; null if it
     never is) and lap (the time from one delivery to the next), in no order.
 
-    ``weigh`` adds the column weight to the table of sources.  The document
-    at which a source reaches its target is taken in part.  A null text has
+    ``weigh`` adds the column weight to the table of sources.  A document
+    that its source is delivering when the budget is spent may be taken in part.  A null text has
     no words; null is a source like any other.  The order is a hash of doc_id
     and the seed, so a rerun gives the same mix; rows with equal doc_id are
     delivered one after the other.  Another ``key`` may name the rows; its
@@ -78,23 +108,28 @@ def mix_sources(
     parts = stored(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")), "mix-parts")
     targets = source_targets(weigh(parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))), budget, passes)
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.greatest(F.lit(1), F.ceil(F.sum("source_size").over(Window.partitionBy()) * budget / PIECES))
     offsets = stored(
         parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-        .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .select(F.col("source").alias("of"), F.col("part").alias("of_part"), "before", "source_size", "weight", "target"),
+        .join(targets.withColumn("piece", piece).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        .select("of", F.col("part").alias("of_part"), "before", "source_size", "weight", "target", "piece"),
         "mix-offsets",
     )
     within = Window.partitionBy("source", "part").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
-        offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))
+    queued = stored(
+        sized.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
+        .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+        .select("doc_id", "size", "of", "source_size", "weight", "target", "piece", (F.col("before") + F.col("within")).alias("start")),
+        "mix-queues",
     )
-    start = F.col("before") + F.col("start")
-    whole = F.round("target").cast("long")
+    # One row per source.
+    reached = stored(delivered_words(queued, budget, passes), "mix-reached").withColumnRenamed("of", "source")
+    delivered = F.coalesce("delivered", F.lit(0))
     taken = sum(
-        F.greatest(F.lit(0), F.least(F.col("size"), whole - F.col("source_size") * k - start)) for k in range(passes)
+        F.greatest(F.lit(0), F.least(F.col("size"), delivered - F.col("source_size") * k - F.col("start"))) for k in range(passes)
     )
-    first = (start + F.col("size")) / F.col("weight")
-    return placed.select(
+    first = (F.col("start") + F.col("size")) / F.col("weight")
+    return queued.join(reached, F.col("of").eqNullSafe(F.col("source")), "left").select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"), F.when(taken > 0, first).alias("finish"),
         (F.col("source_size") / F.col("weight")).alias("lap"),
     )
