@@ -16,7 +16,7 @@ REPORTS = [
     "fraud_rate_by_category", "fraud_rate_by_category_by_transaction", "category_risk_bands", "hourly_pattern",
     "hourly_pattern_by_transaction", "overall_fraud_rate", "clean_summary", "category_comparison",
     "category_scorecard", "etl_reconciliation", "etl_reconciliation_by_transaction", "financial_reconciliation",
-    "financial_reconciliation_by_transaction", "reconciliation_metrics", "status_distribution", "executive_summary",
+    "financial_reconciliation_by_transaction", "reconciliation_metrics", "status_distribution", "executive_summary", "fraud_trend_report",
 ]
 
 

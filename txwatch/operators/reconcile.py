@@ -147,9 +147,14 @@ def reconciliation_metrics(
             "fraud_amount"
         )
     )
+    return metrics_of(total.crossJoin(n_alerts).crossJoin(valid).crossJoin(hv), tolerance)
+
+
+def metrics_of(figures: DataFrame, tolerance: float = 100) -> DataFrame:
+    """The reconciliation metrics from their one row of counts and amounts."""
     expected = F.col("total_transactions") - F.col("total_fraud_alerts")
     recon = (F.col("total_amount") - F.col("validated_amount") - F.col("fraud_amount")).cast(SUM_TYPE)
-    return total.crossJoin(n_alerts).crossJoin(valid).crossJoin(hv).select(
+    return figures.select(
         "total_transactions",
         "total_amount",
         "total_fraud_alerts",

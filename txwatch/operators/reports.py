@@ -23,7 +23,7 @@ from txwatch.functions import (
 )
 from txwatch.operators import joins
 from txwatch.schemas import SUM_TYPE
-
+from txwatch.sources.tables import stored
 
 
 def _zero() -> Column:
@@ -308,6 +308,33 @@ def hourly_pattern(ledger: DataFrame, alerts: DataFrame, grain: str = "alert") -
     ).orderBy("hour")
 
 
+def fraud_trend(ledger: DataFrame, alerts: DataFrame, days: int = 7) -> DataFrame:
+    """Per merchant category (NULL its own) and UTC date from the ledger's
+    first to its last: transactions, flagged ones (each once) and their amount,
+    the share flagged over the last ``days`` dates, and that share as many dates
+    earlier.  Dates without transactions count 0."""
+    rows = joins.mark_flagged(ledger.select("transaction_id", "event_time", "merchant_category", "amount"), alerts)
+    flagged = F.col("is_flagged")
+    daily = stored(
+        rows.groupBy("merchant_category", utc_date("event_time").alias("event_date")).agg(
+            _count().alias("tx_count"), F.count(F.when(flagged, 1)).alias("flagged_count"), F.sum(F.when(flagged, F.col("amount"))).cast(SUM_TYPE).alias("flagged_amount")
+        ),
+        "daily-fraud",
+    )
+    # One row, so that the cross join gives a row per category.
+    span = daily.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    every = daily.select("merchant_category").distinct().crossJoin(span).select("merchant_category", F.explode(F.sequence("first", "last")).alias("event_date"))
+    figures = ["tx_count", "flagged_count", "flagged_amount"]
+    empty = every.select("*", *[F.lit(0).cast(daily.schema[f].dataType).alias(f) for f in figures])
+    filled = daily.unionByName(empty).groupBy("event_date", "merchant_category").agg(
+        *[F.coalesce(F.sum(f), F.lit(0)).cast(daily.schema[f].dataType).alias(f) for f in figures]
+    )
+    dates = Window.partitionBy("merchant_category").orderBy("event_date")
+    week = dates.rowsBetween(1 - days, 0)
+    share = F.try_divide(F.sum("flagged_count").over(week) * 100.0, F.sum("tx_count").over(week))
+    return filled.withColumn("week_flagged_pct", share).withColumn("previous_week_flagged_pct", F.lag("week_flagged_pct", days).over(dates))
+
+
 def overall_fraud_rate(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """100 x alert rows / ledger rows; 0 with an empty ledger."""
     n_tx = ledger.agg(_count().alias("n_tx"))

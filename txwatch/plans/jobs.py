@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txwatch import schemas as S
-from txwatch.operators import joins, reconcile, reports
+from txwatch.operators import documents, joins, reconcile, reports
 from txwatch.sources import sinks
 from txwatch.sources.tables import TableStore, new_run_folder, read_alerts, read_ledger, read_validated, seeded_store
 
@@ -89,72 +89,18 @@ def category_alert_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_csv(spark, path, CATEGORY_CSV_SCHEMA)
 
 
-def analytical_report(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
-    """The analytical report as one row: executive KPIs and reconciliation
-    (structs), and the status split, category scorecard and risk bands,
-    hourly pattern and high-risk users (arrays of rows).  Every array is
-    bounded: three statuses, six categories, 24 hours, ten users, one band
-    per category."""
-    def nested(df: DataFrame, name: str, order: list[str]) -> DataFrame:
-        rows = F.array_sort(F.collect_list(F.struct(*order, *[c for c in df.columns if c not in order])))
-        return df.agg(rows.alias(name))
-
-    summary = reconcile.executive_summary(ledger, alerts, validated)
-    kpis = summary.select(F.struct(*summary.columns).alias("executive_summary"))
-    status = nested(reconcile.status_distribution(reconcile.reconciliation_metrics(ledger, alerts, validated)),
-                    "status_distribution", ["status"])
-    score = nested(reports.category_scorecard(ledger, alerts), "category_scorecard", ["rank"])
-    bands = reports.category_risk_bands(reports.fraud_rate_by_category(ledger, alerts))
-    risk = bands.agg(F.array_sort(F.collect_list(F.struct("merchant_category", "fraud_rate_pct", "risk_band"))).alias("risk_bands"))
-    hourly = nested(reports.hourly_pattern(ledger, alerts), "hourly_pattern", ["hour"])
-    users = nested(reports.high_risk_users(ledger, alerts), "high_risk_users", ["rank"])
-    # Each side is a one-row aggregate.
-    return kpis.crossJoin(status).crossJoin(score).crossJoin(risk).crossJoin(hourly).crossJoin(users).withColumn(
-        "generated_at", F.current_timestamp()
-    )
-
-
 def analytical_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analytical report, write it as a JSON document and read it
     back."""
     path = new_run_folder(spark, "analytical-report")
-    doc = analytical_report(read_ledger(spark, data_dir), read_alerts(spark, data_dir), read_validated(spark, data_dir))
+    doc = documents.analytical_report(read_ledger(spark, data_dir), read_alerts(spark, data_dir), read_validated(spark, data_dir))
     doc.write.json(path)
     return spark.read.schema(doc.schema).json(path)
 
 
-def report(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
-    """The fraud report as one row: ``generated_at``, ``transaction_stats``
-    (totals and per-category volumes), ``fraud_stats`` (alert totals, alerts
-    and amounts by type, alerts by category, overall rate),
-    ``validation_stats`` and ``performance_stats`` (processing and detection
-    latency).  Lists hold one element per category or type."""
-
-    def listed(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.array_sort(F.collect_list(F.struct(*df.columns))).alias(name))
-
-    tx = reports.transaction_totals(ledger).crossJoin(listed(reports.transactions_by_category(ledger), "by_category"))
-    fraud = (
-        reports.alert_totals(alerts)
-        .crossJoin(listed(reports.alerts_by_type(alerts), "by_type"))
-        .crossJoin(listed(reports.fraud_amount_by_type(ledger, alerts), "amount_by_type"))
-        .crossJoin(listed(reports.alerts_by_category(ledger, alerts), "by_category"))
-        .crossJoin(reports.overall_fraud_rate(ledger, alerts))
-    )
-    valid = reports.validated_totals(validated)
-    perf = reports.processing_latency(ledger).crossJoin(reports.detection_latency(ledger, alerts))
-    # Every side is a one-row aggregate.
-    parts = [(tx, "transaction_stats"), (fraud, "fraud_stats"), (valid, "validation_stats"), (perf, "performance_stats")]
-    out = None
-    for df, name in parts:
-        one = df.select(F.struct(*df.columns).alias(name))
-        out = one if out is None else out.crossJoin(one)
-    return out.select(F.current_timestamp().alias("generated_at"), "*")
-
-
 def report_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fraud report as one JSON document and read it back."""
     path = new_run_folder(spark, "report")
-    doc = report(read_ledger(spark, data_dir), read_alerts(spark, data_dir), read_validated(spark, data_dir))
+    doc = documents.fraud_report(read_ledger(spark, data_dir), read_alerts(spark, data_dir), read_validated(spark, data_dir))
     doc.write.json(path)
     return spark.read.schema(doc.schema).json(path)

@@ -614,3 +614,25 @@ FROM ({RECONCILIATION_METRICS_SQL}) m
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One KPI row for the executive page."""
     return reconcile.executive_summary(*_lav(spark, data_dir))
+
+
+FRAUD_TREND_REPORT_SQL = """
+WITH t AS (
+    SELECT timezone('UTC', event_time)::DATE AS d, merchant_category AS c, amount,
+           transaction_id IN (SELECT transaction_id FROM fraud_alerts WHERE transaction_id IS NOT NULL) AS f FROM ledger
+), grid AS (
+    SELECT c, g::DATE AS d FROM (SELECT DISTINCT c FROM t), (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS g FROM t)
+), daily AS (
+    SELECT g.d, g.c, count(t.d) AS n, count(*) FILTER (f) AS hits, coalesce(sum(amount) FILTER (f), 0) AS amount
+    FROM grid g LEFT JOIN t ON t.d = g.d AND t.c IS NOT DISTINCT FROM g.c GROUP BY 1, 2
+), weekly AS (
+    SELECT *, 100.0 * sum(hits) OVER w / nullif(sum(n) OVER w, 0) AS pct FROM daily
+    WINDOW w AS (PARTITION BY c ORDER BY d ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT *, lag(pct, 7) OVER (PARTITION BY c ORDER BY d) FROM weekly
+"""
+
+
+def fraud_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud per merchant category and day, week against week."""
+    return reports.fraud_trend(*_la(spark, data_dir))

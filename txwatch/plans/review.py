@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txwatch import schemas as S
 from txwatch.functions import utc_date
-from txwatch.operators import audits, ingest, joins, pseudonyms, reconcile, reports, rules
+from txwatch.operators import audits, documents, ingest, joins, pseudonyms, reconcile, reports, rules
 from txwatch.plans import detection, jobs
 from txwatch.plans.ingest import PARSED_MESSAGES_SQL, QUARANTINE
 from txwatch.sources import sinks
@@ -136,7 +136,7 @@ def run_everything(store: TableStore, messages: DataFrame, earlier_alerts: DataF
     folder = f"{store.path('runs')}/{uuid.uuid4().hex}"
     reconcile.financial_reconciliation(ledger, alerts, validated, grain="transaction").write.json(f"{folder}/reconciliation")
     sinks.write_single_csv(reports.merchant_fraud_summary(ledger, alerts), f"{folder}/merchants", jobs.MERCHANT_CSV_HEADER)
-    jobs.analytical_report(ledger, alerts, validated).write.json(f"{folder}/analytical_report")
+    documents.analytical_report(ledger, alerts, validated).write.json(f"{folder}/analytical_report")
     balance_by_date(ledger, alerts, validated).write.parquet(f"{folder}/balance")
     return store.spark.read.parquet(f"{folder}/balance")
 
