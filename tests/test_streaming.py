@@ -9,12 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, data_dir, duckdb_over, rows_of_spark, rows_of_sql
 from txwatch import schemas as S
 from txwatch.operators import ingest
 from txwatch.plans import streams
 from txwatch.sources.tables import TableStore
 from txwatch.streaming import queries as Q
-from txwatch.streaming import watermark
+from txwatch.streaming import monitor, watermark
 
 USERS = {"a": "user-a", "b": "user-b", "c": "user-c", "d": "user-d"}
 
@@ -198,3 +199,28 @@ def test_heavy_window_spreads_over_join_keys(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", join)
     assert len(sizes) > 4 and max(r["count"] for r in sizes) < 1000
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_monitor_matches_sql(spark, scale):
+    got = rows_of_spark(streams.stream_monitor_job(spark, data_dir(scale)))
+    assert_same_rows(got, rows_of_sql(duckdb_over(data_dir(scale)), streams.STREAM_MONITOR_SQL))
+
+
+def test_monitor_survives_a_restart(spark, e3, tmp_path):
+    for part in (slice(0, 2), slice(1, 3), slice(3, None)):
+        # The second run lands an hour again, as a broker may: its messages are repeats.
+        store = streams.run_detection(spark, e3, "restart", (streams.MONITOR_QUERY,), slot_hours=1, slots=part, folder=str(tmp_path / "run"))
+    figures = monitor.stream_figures(store.read(Q.MONITORED, monitor.MONITORED_SCHEMA)).collect()
+    assert sum(r.message_count for r in figures) == len(BATCHES) + 1 and sum(r.rejected_count for r in figures) == 1
+    assert sum(r.repeat_count for r in figures) == 1 and sum(r.lost_count for r in figures) == 0
+
+
+def test_lost_messages_across_blocks(spark):
+    offsets = [3, 4, 4, 9, 1 << 20, (1 << 22) + 5]
+    hour = dt.datetime(2024, 1, 1, 10)
+    rows = [(0, o, hour, False, 1.0, 0) for o in offsets]
+    figures = monitor.stream_figures(spark.createDataFrame(rows, monitor.MONITORED_SCHEMA)).first()
+    assert figures.message_count + figures.lost_count == offsets[-1] - offsets[0] + 1
+    assert (figures.message_count, figures.repeat_count) == (5, 1)
+    assert monitor.stream_figures(spark.createDataFrame([], monitor.MONITORED_SCHEMA)).collect() == []

@@ -16,7 +16,9 @@ its own folder of the store (concurrent writers never share a folder):
   one location and stores one alert per transaction into
   ``alerts_travel``.  A window is emitted exactly once, so every alert
   identity comes from one batch, and storing each batch's alerts once (by
-  batch id) makes a replay harmless.
+  batch id) makes a replay harmless;
+* monitor: arrival hour, lag and outcome of every message, stored once per
+  batch, for the figures of :mod:`txwatch.streaming.monitor`.
 
 Alert ids are deterministic hashes of (fraud_type, transaction_id,
 window_start), so a restart or a replayed micro-batch stores nothing twice.
@@ -45,11 +47,13 @@ from txwatch.operators.rules import (
 )
 from txwatch.sources import sinks
 from txwatch.sources.tables import TableStore, conform
+from txwatch.streaming.monitor import MONITORED_SCHEMA, monitored_messages
 from txwatch.streaming.watermark import DELAY, hourly_batch
 
 QUARANTINE = "quarantine"
 HIGH_VALUE_ALERTS = "alerts_high_value"
 TRAVEL_ALERTS = "alerts_travel"
+MONITORED = "monitored_messages"
 ORDER = ingest.ORDER_COLUMNS
 #: Parts of a (window, user) in the join that gives alerts their window's locations.
 SALTS = 16
@@ -197,6 +201,10 @@ def start_quarantine_query(stream: DataFrame, store: TableStore, checkpoint: str
     return _start_appending(rejected, store, QUARANTINE, QUARANTINE_STORE_SCHEMA, checkpoint, "append")
 
 
+def start_monitor_query(stream: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
+    return _start_appending(monitored_messages(stream), store, MONITORED, MONITORED_SCHEMA, checkpoint, "append")
+
+
 def start_ledger_query(stream: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
     return _start_appending(new_transactions(stream, store), store, S.LEDGER, S.LEDGER_SCHEMA, checkpoint, "update")
 
