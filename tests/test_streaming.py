@@ -72,6 +72,13 @@ def test_late_row_joins_only_its_open_window(spark, e3, slot_hours):
     assert Q.stored_quarantine(store).count() == 1
 
 
+def test_state_is_kept_on_disk(spark, e3, tmp_path):
+    streams.run_detection(spark, e3, "test-state", folder=str(tmp_path / "run"))
+    for query in ("ledger", "high_value", "travel"):
+        kept = {f.suffix for f in (tmp_path / f"run/checkpoints/{query}/state").rglob("[0-9]*.*")}
+        assert ".changelog" in kept and ".delta" not in kept
+
+
 def test_batch_statement_agrees_with_stream(spark, e3):
     acc = ingest.accepted(ingest.classified_messages(spark.read.parquet(f"{e3}/tx_messages.parquet")))
     got = {(r.transaction_id, r.window_start.strftime("%H:%M"), r.user_id)
