@@ -61,6 +61,17 @@ def test_collocations_equal_full_counts(spark, best):
     assert got == counted_phrases(texts, 12, best)
 
 
+def test_long_words_and_signs_in_collocations(spark):
+    texts = [(f"{'x' * n}é {'x' * n}ê\0 end.\r\n!\u2003{'x' * n}é\t{'x' * n}ê\0", "en") for n in (3, 7, 8, 15, 16, 63, 64, 200)] * 3
+    got = sorted(tuple(r) for r in collocations.collocations(documents(spark, texts), least=3, best=100).collect())
+    assert got == counted_phrases(texts, 3, 100)
+
+
+def test_table_of_frequent_phrases_grows_with_the_text():
+    sizes = [collocations.table_bits(words) for words in (0, 80_000_000, 800_000_000)]
+    assert sizes[0] < sizes[1] < sizes[2] == collocations.BITS[1]
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.collocations(documents(spark, [("x", "en")]).limit(0)).collect() == []
 

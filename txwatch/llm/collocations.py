@@ -7,7 +7,8 @@ phrase joins in at the next shard, whatever its length, and is counted until
 every shard has been scanned with it once.  Lengths are thus counted side by side,
 and most long phrases are done long before a pass per length would reach them.
 
-What is frequent so far travels to the scans as a fixed number of bits.  A
+What is frequent so far travels to the scans as a table of bits, whose size follows
+the number of words and stays the same for all scans.  A
 phrase that the bits let in by mistake is counted like any other and found to be
 rare, so the bits never change a result.
 """
@@ -19,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,54 +34,107 @@ LEAST_COUNT = 100
 BEST = 2000
 #: Parts of the collection; phrases can join in after each.
 SHARDS = 2
-#: Size of the table of frequent phrases that scans carry, as a power of two: 8 MB.
-BITS = 26
+#: Smallest and largest table of frequent phrases that scans carry, as powers of two: 128 KB and 32 MB.
+BITS = (20, 28)
 #: The ranking takes the best of so many parts of a language first.
 PARTS = 64
 #: Words that a scan looks at together; a longer document is taken whole.
 TOGETHER = 1 << 20
-#: Word hashes that a Python worker remembers.
-REMEMBERED = 500_000
-#: Lower-cases A-Z and makes a line break of every sign that ends a piece.
-PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 10 if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
-#: Between pieces; no text has this byte.
-BREAK = b"\xff"
+#: Bytes of text that are split into words together.
+TEXT_TOGETHER = 1 << 20
+#: Word hashes that a Python worker remembers, a power of two.
+REMEMBERED = 1 << 20
+#: Lower-cases A-Z and makes a line break of every sign that ends a piece, a space of a tab.
+PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256))
+SPACE, BREAK = 32, 10
+#: Longer words are hashed one by one.
+LONG_WORD = 64
+#: What keeps the first 0 to 8 bytes of eight.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: All bits of a phrase hash but the three that tell its length.
 LENGTH_FREE = ~np.uint64(7)
-#: With this seed the hash of a word is the one that Spark's xxhash64 gives.
-SEED = 42
 
 
-def pieces(text: str | None) -> list[bytes]:
-    """The words of a text, with BREAK after each piece."""
-    return (text or "").encode().translate(PIECE_BYTES).replace(b"\n", b" \xff ").split() + [BREAK]
+def spread(values: np.ndarray) -> np.ndarray:
+    """Mix all bits of each value; different values stay different."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of the words that stand in ``text``, taken eight bytes at a time; never 0."""
+    eights = np.ndarray(len(text), "<u8", text + bytes(7), strides=(1,))
+    hashes = sizes.astype(np.uint64) * MIX
+    at, done = np.flatnonzero(sizes <= LONG_WORD), 0
+    while len(at):
+        left = sizes[at] - done
+        hashes[at] = spread(hashes[at] + (eights[starts[at] + done] & FIRST_BYTES[np.minimum(left, 8)]))
+        at, done = at[left > 8], done + 8
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        hashes[i] = xxhash.xxh64_intdigest(text[starts[i] : starts[i] + sizes[i]])
+    return np.maximum(hashes, np.uint64(1))
+
+
+def together(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold up to ``most`` items, or a single larger row."""
+    start = 0
+    while start < len(ends) - 1:
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+        yield start, stop
+        start = stop
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of every text, 0 for a BREAK.  The column vocabulary has
-    the words themselves, each at its first use in a while."""
-    known = {BREAK: 0}
+    """Word hashes of every text, with a 0 after each piece.  The column vocabulary
+    has the words themselves, each at its first use in a while."""
+    remembered = np.zeros(REMEMBERED, np.uint64)
     for batch in batches:
-        rows, new = [], []
-        for text in batch.column("text"):
-            found = pieces(text.as_py())
-            new.append([w for w in set(found) if w not in known])
-            known.update((w, xxhash.xxh64_intdigest(w, SEED)) for w in new[-1])
-            rows.append(np.fromiter(map(known.__getitem__, found), np.uint64, len(found)))
-            if len(known) > REMEMBERED:
-                known = {BREAK: 0}
-        offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        words = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.empty(0, np.uint64)]).view(np.int64)))
-        sizes = pa.array([np.count_nonzero(r) for r in rows], pa.int64())
-        vocabulary = pa.array([[w.decode() for w in row] for row in new], pa.list_(pa.string()))
-        yield pa.record_batch([batch.column("lang"), batch.column("shard"), sizes, words, vocabulary], ["lang", "shard", "size", "words", "vocabulary"])
+        texts = batch.column("text").fill_null("")
+        ends = np.cumsum([0, *pc.binary_length(texts).to_pylist()])
+        for start, stop in together(ends, TEXT_TOGETHER):
+            text = "\n".join([*texts.slice(start, stop - start).to_pylist(), ""]).encode().translate(PIECE_BYTES)
+            signs = np.frombuffer(text, np.uint8)
+            breaks = signs == BREAK
+            inside = ~breaks & (signs != SPACE)
+            first = inside.copy()
+            first[1:] &= ~inside[:-1]
+            starts = np.flatnonzero(first)
+            sizes = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1 - starts
+            hashes = word_hashes(text, starts, sizes)
+
+            at = np.flatnonzero(first | breaks)
+            words = np.zeros(len(at), np.uint64)
+            words[first[at]] = hashes
+            # Of several breaks in a row one is enough.
+            kept = words != 0
+            kept[1:] |= words[:-1] != 0
+            rows = ends[start : stop + 1] - ends[start] + np.arange(stop - start + 1)  # each text has a break behind it
+            offsets = np.append(0, np.cumsum(kept))[np.searchsorted(at, rows)].astype(np.int32)
+
+            slots = (hashes & np.uint64(REMEMBERED - 1)).astype(np.int64)
+            new = np.flatnonzero(remembered[slots] != hashes)
+            remembered[slots[new]] = hashes[new]
+            new = new[np.unique(hashes[new], return_index=True)[1]]
+            spelled = pa.array([text[i : i + n].decode() for i, n in zip(starts[new].tolist(), sizes[new].tolist(), strict=True)], pa.string())
+            vocabulary = pa.StructArray.from_arrays([pa.array(hashes[new].view(np.int64)), spelled], ["hash", "word"])
+            yield pa.record_batch(
+                [
+                    batch.column("lang").slice(start, stop - start), batch.column("shard").slice(start, stop - start),
+                    pa.array(np.diff(np.searchsorted(starts, rows)).astype(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[kept].view(np.int64))),
+                    # All new words stand in the first row.
+                    pa.ListArray.from_arrays(pa.array([0] + [len(new)] * (stop - start), pa.int32()), vocabulary),
+                ],
+                ["lang", "shard", "size", "words", "vocabulary"],
+            )
 
 
 def hashed_words(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` (lang, text) as word hashes, dealt into folders by shard."""
     dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
-    hashed = dealt.mapInArrow(_hashed, "lang string, shard int, size long, words array<long>, vocabulary array<string>")
+    hashed = dealt.mapInArrow(_hashed, "lang string, shard int, size long, words array<long>, vocabulary array<struct<hash: long, word: string>>")
     folder = new_run_folder(docs.sparkSession, "phrase-words")
     # Most words repeat; a larger dictionary keeps their hashes small on disk.
     hashed.write.option("parquet.dictionary.page.size", 8 << 20).partitionBy("shard").parquet(folder)
@@ -87,7 +142,7 @@ def hashed_words(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - BITS)
+    at = hashes >> np.uint64(59 - len(bits).bit_length())
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -101,17 +156,20 @@ def new_phrases(words: np.ndarray, salt: np.ndarray, frequent: np.ndarray, befor
     """For each length the places and hashes of the phrases that a scan
     counts: both parts are in ``frequent``, but were not yet in ``before``,
     with which the same words were scanned last (None: never)."""
-    hashes = one_longer(salt, words)
-    now = words != 0
-    then = now & (before is not None)
+    at = np.flatnonzero(words)
+    hashes = one_longer(salt[at], words[at])
+    counted = np.full(len(at), before is not None)
     for length in range(1, LONGEST + 1):
-        at = np.flatnonzero(now & ~then)
-        yield at, hashes[at]
-        now &= holds(frequent, hashes)
-        now = now[:-1] & now[1:]
-        then &= before is not None and holds(before, hashes)
-        then = then[:-1] & then[1:]
-        hashes = one_longer(hashes[:-1], words[length:])
+        yield at[~counted], hashes[~counted]
+        chosen = holds(frequent, hashes)
+        at, hashes, counted = at[chosen], hashes[chosen], counted[chosen]
+        if before is not None:
+            counted[counted] = holds(before, hashes[counted])
+        # A longer phrase needs this one and the one that starts a word later.
+        longer = np.flatnonzero(at[1:] == at[:-1] + 1)
+        counted = counted[longer] & counted[longer + 1]
+        at = at[longer]
+        hashes = one_longer(hashes[longer], words[at + length])
 
 
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
@@ -119,15 +177,12 @@ def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
     its place among the languages, which come last."""
     for batch in batches:
         ends = np.asarray(batch.column("words").offsets)
-        start = 0
-        while start < len(batch):
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + TOGETHER, "right")) - 1)
+        for start, stop in together(ends, TOGETHER):
             part = batch.slice(start, stop - start)
             lang = part.column("lang").dictionary_encode()
             salts = np.array([xxhash.xxh64_intdigest(x.as_py()) for x in lang.dictionary], np.uint64)
             owner = np.repeat(np.asarray(lang.indices), np.diff(ends[start : stop + 1]))
             yield np.asarray(part.column("words").flatten()).view(np.uint64), salts[owner], owner, lang.dictionary
-            start = stop
 
 
 def _counted(frequent: Broadcast, before: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -159,12 +214,18 @@ def _named(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return name
 
 
-def frequent_bits(phrases: DataFrame) -> np.ndarray:
-    """The bits of the given phrases: BITS bounds what reaches the driver."""
-    at = F.shiftrightunsigned("hash", 64 - BITS)
-    slots = phrases.select(F.shiftright(at, 6).alias("slot"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITS}) & 63 as int))").alias("bit"))
+def table_bits(words: int) -> int:
+    """The size of the table of frequent phrases, as a power of two: about a bit
+    for every four words, as few phrases are frequent."""
+    return min(max((words // 4).bit_length(), BITS[0]), BITS[1])
+
+
+def frequent_bits(phrases: DataFrame, size: int) -> np.ndarray:
+    """The bits of the given phrases; ``size`` bounds what reaches the driver."""
+    at = F.shiftrightunsigned("hash", 64 - size)
+    slots = phrases.select(F.shiftright(at, 6).alias("slot"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - size}) & 63 as int))").alias("bit"))
     found = slots.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << (BITS - 6), np.uint64)
+    bits = np.zeros(1 << (size - 6), np.uint64)
     bits[np.asarray(found["slot"])] = np.asarray(found["bits"]).view(np.uint64)
     return bits
 
@@ -178,7 +239,8 @@ def frequent_phrases(words: DataFrame, least: int = LEAST_COUNT, shards: int = S
     """
     context = words.sparkSession.sparkContext
     # What was frequent before each scan.  A scan counts what has joined in since its shard was scanned last.
-    known = [np.zeros(1 << (BITS - 6), np.uint64)]
+    size = table_bits(words.agg(F.sum("size")).first()[0] or 0)
+    known = [np.zeros(1 << (size - 6), np.uint64)]
     totals = None
     while len(known) <= shards or (known[-1] != known[-1 - shards]).any():
         step = len(known) - 1
@@ -191,10 +253,10 @@ def frequent_phrases(words: DataFrame, least: int = LEAST_COUNT, shards: int = S
         # Phrases that have met every shard and stayed rare are done.
         totals = stored(summed.filter((F.col("count") >= least) | (F.col("since") + shards - 1 > step)), "phrase-counts")
         frequent = totals.filter(F.col("count") >= least)
-        known.append(frequent_bits(frequent.filter(F.col("hash").bitwiseAND(7) < LONGEST)))
+        known.append(frequent_bits(frequent.filter(F.col("hash").bitwiseAND(7) < LONGEST), size))
         for broadcast in filter(None, sent):
             broadcast.unpersist()
-    named = words.select("lang", "words").mapInArrow(_named(context.broadcast(frequent_bits(frequent))), "lang string, phrase array<long>, count long")
+    named = words.select("lang", "words").mapInArrow(_named(context.broadcast(frequent_bits(frequent, size))), "lang string, phrase array<long>, count long")
     return named.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
 
 
@@ -222,7 +284,7 @@ def without_parts(phrases: DataFrame) -> DataFrame:
 
 def spelled_out(phrases: DataFrame, words: DataFrame) -> DataFrame:
     """Phrases as text instead of word hashes."""
-    texts = words.select(F.explode("vocabulary").alias("word")).select(F.xxhash64("word").alias("hash"), "word")
+    texts = words.select(F.inline("vocabulary"))
     placed = phrases.select("lang", "phrase", F.posexplode("phrase").alias("place", "hash"))
     texts = texts.join(placed.select("hash").distinct(), "hash", "left_semi").distinct()
     written = placed.join(texts, "hash").groupBy("lang", "phrase").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
