@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, data_dir, duckdb_over, rows_of_spark, rows_of_sql
 from txwatch import schemas as S
-from txwatch.operators import ingest
+from txwatch.operators import ingest, rules
 from txwatch.plans import streams
-from txwatch.sources.tables import TableStore
+from txwatch.sources import sinks
+from txwatch.sources.tables import TableStore, new_run_folder, stored
 from txwatch.streaming import queries as Q
 from txwatch.streaming import monitor, watermark
 
@@ -139,6 +140,29 @@ def test_alert_store_merge_is_idempotent(spark, e3):
     assert ids.select("fraud_type", "transaction_id", "window_start").distinct().count() == first
 
 
+def test_merging_alerts_shuffles_them_once(spark, e3, capsys):
+    accepted = ingest.accepted(ingest.classified_messages(spark.read.parquet(f"{e3}/tx_messages.parquet")))
+    detected = stored(rules.detect_fraud(accepted, keep=ingest.ORDER_COLUMNS), "test-detected").withColumn("fraud_type", F.lit(S.IMPOSSIBLE_TRAVEL))
+    store = TableStore(spark, new_run_folder(spark, "test-merge-plan"))
+    held = store.read(S.ALERTS, S.DETECTED_ALERT_SCHEMA).select(rules.identity())
+    sinks.absent_from(rules.one_per_identity(detected, ingest.ORDER_COLUMNS), held.hint("merge"), ["identity"]).explain()
+    plan = capsys.readouterr().out
+    # One for the detected alerts, one for the identities that are stored.
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_travel_rows_enter_the_join_once(spark, e3, capsys):
+    accepted = ingest.accepted(ingest.classified_messages(spark.read.parquet(f"{e3}/tx_messages.parquet")))
+    for size, slide in (("10 minutes", "5 minutes"), ("10 minutes", None), ("10 minutes", "4 minutes")):
+        columns = ["transaction_id", "window_start", "window_end", "locations"]
+        got = rules.travel_hits(accepted, size, slide).select(columns)
+        want = rules.in_flagged_windows(rules.with_windows(accepted, size, slide)).select(columns)
+        assert sorted(got.collect()) == sorted(want.collect()) != []
+    rules.travel_hits(accepted).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Expand" not in plan  # which would repeat every row for each of its windows
+
+
 def test_heavy_user_window_alerts_every_transaction_once(spark, tmp_path):
     # Made-up heavy user: forty transactions within four minutes, one from
     # another country, every fifth sent twice and a few without a location.

@@ -11,7 +11,7 @@ from txwatch import schemas as S
 from txwatch.operators import ingest, rules
 from txwatch.plans.ingest import PARSED_MESSAGES_SQL
 from txwatch.sources import sinks
-from txwatch.sources.tables import TableStore, new_run_folder, read_alerts, read_ledger, read_messages, stored
+from txwatch.sources.tables import TableStore, new_run_folder, read_alerts, read_ledger, read_messages, read_table, stored
 from txwatch.streaming import watermark
 
 # Accepted messages in DuckDB SQL: the parsed messages with no reject reason.
@@ -142,7 +142,9 @@ def merge_alerts(store: TableStore, detected: DataFrame, now=None) -> DataFrame:
     appended."""
     now = F.current_timestamp() if now is None else now
     first = rules.one_per_identity(detected, ingest.ORDER_COLUMNS).withColumn("detection_time", now)
-    return sinks.insert_if_absent(store, "fraud_alerts", first, ["alert_id"], S.DETECTED_ALERT_SCHEMA)
+    held = store.read(S.ALERTS, S.DETECTED_ALERT_SCHEMA).select(rules.identity())
+    folder = store.append(S.ALERTS, sinks.absent_from(first, held, ["identity"]), S.DETECTED_ALERT_SCHEMA)
+    return read_table(store.spark, folder, schema=S.DETECTED_ALERT_SCHEMA)
 
 
 BACKFILL_ALERT_SCHEMA = T.StructType(
