@@ -16,7 +16,7 @@ from txwatch.plans import streams
 from txwatch.sources import sinks
 from txwatch.sources.tables import TableStore, new_run_folder, stored
 from txwatch.streaming import queries as Q
-from txwatch.streaming import monitor, watermark
+from txwatch.streaming import monitor, replay, watermark
 
 USERS = {"a": "user-a", "b": "user-b", "c": "user-c", "d": "user-d"}
 
@@ -163,6 +163,15 @@ def test_travel_rows_enter_the_join_once(spark, e3, capsys):
     assert "Join" in plan and "Expand" not in plan  # which would repeat every row for each of its windows
 
 
+def test_a_slot_of_a_single_file_is_landed_in_several(spark, e3, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "MESSAGES_PER_FILE", 2)
+    messages = spark.read.parquet(f"{e3}/tx_messages.parquet").coalesce(1)
+    staged = replay.BrokerTimeReplay(spark, messages, str(tmp_path), slot_hours=24)
+    staged.land(staged.slots[0])
+    live = spark.read.parquet(staged.live)
+    assert len(staged.slots) == 1 and live.count() == messages.count() and len(live.inputFiles()) == -(-messages.count() // 2)
+
+
 def test_heavy_user_window_alerts_every_transaction_once(spark, tmp_path):
     # Made-up heavy user: forty transactions within four minutes, one from
     # another country, every fifth sent twice and a few without a location.
