@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, data_dir, duckdb_over, rows_of_spark
 from txwatch import schemas as S
 from txwatch.operators import audits, ingest, pseudonyms
 from txwatch.plans import detection, review
-from txwatch.sources.tables import read_alerts, read_ledger, read_messages, seeded_store
+from txwatch.sources.tables import read_alerts, read_ledger, read_messages, seeded_store, stored
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -78,3 +78,19 @@ def test_complete_run_balances_and_repeats(spark):
     flagged = {r[0] for r in rows_of_sql(con, "SELECT transaction_id FROM fraud_alerts")} | {r.transaction_id for r in store.read(S.ALERTS, S.DETECTED_ALERT_SCHEMA).collect()}
     ledger = store.read(S.LEDGER, S.LEDGER_SCHEMA).collect()
     assert sum(r[3] for r in balance) == sum(r.transaction_id in flagged for r in ledger)
+
+
+def test_complete_run_keeps_only_rejected_bodies(spark, monkeypatch):
+    folder, kept = data_dir("odd"), {}
+
+    def keep(rows, job):
+        kept[job] = stored(rows, job)
+        return kept[job]
+
+    monkeypatch.setattr(review, "stored", keep)
+    store = seeded_store(spark, folder, "test-bodies", [S.LEDGER, S.VALIDATED])
+    review.run_everything(store, read_messages(spark, folder), read_alerts(spark, folder))
+    messages = kept["classified-messages"]
+    assert messages.filter("reject_reason is null").count() > 0 == messages.filter("reject_reason is null and value is not null").count()
+    quarantined = store.read("quarantine", S.QUARANTINE_SCHEMA)
+    assert quarantined.count() > 0 == quarantined.filter("value is null").count()

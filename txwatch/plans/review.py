@@ -119,7 +119,9 @@ def run_everything(store: TableStore, messages: DataFrame, earlier_alerts: DataF
     Every table takes only rows whose key it lacks, so a run that was cut off is
     simply repeated.
     """
-    classified = stored(ingest.classified_messages(messages), "classified-messages")
+    # Only the quarantine needs the bodies.
+    body = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    classified = stored(ingest.classified_messages(messages).withColumn("value", body), "classified-messages")
     key = ["msg_partition", "msg_offset"]
     sinks.insert_if_absent(store, QUARANTINE, ingest.rejected(classified).dropDuplicates(key), key, S.QUARANTINE_SCHEMA, returning=False)
     accepted = ingest.accepted(classified)
