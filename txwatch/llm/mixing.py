@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txwatch.llm.storage import numbered, read, stored
+from txwatch.llm.storage import read, stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 PASSES = 3
@@ -81,6 +81,53 @@ def delivered_words(queued: DataFrame, budget: float, passes: int) -> DataFrame:
     return inside.groupBy("of").agg(F.max("at").alias("delivered"))
 
 
+def sized_documents(docs: DataFrame, key: str, seed: int) -> DataFrame:
+    """``docs`` (column document) with what decides their place in the queue of
+    their source: size, order and part.  ``key`` stands in doc_id."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
+    rows = docs.select(
+        F.col(key).alias("doc_id"), "source", size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("order"), F.struct("*").alias("document")
+    )
+    return rows.withColumn("part", F.pmod(F.shiftrightunsigned("order", 40), F.lit(PARTS)).cast("int"))
+
+
+def queue_offsets(sized: DataFrame, weigh, budget: float, passes: int) -> DataFrame:
+    """One row per source and part of its queue: the words before that part,
+    and the source's size, weight, target and length of pieces."""
+    parts = stored(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")), "mix-parts")
+    targets = source_targets(weigh(parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))), budget, passes)
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.greatest(F.lit(1), F.ceil(F.sum("source_size").over(Window.partitionBy()) * budget / PIECES))
+    offsets = (
+        parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
+        .join(targets.withColumn("piece", piece).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        .select("of", F.col("part").alias("of_part"), "before", "source_size", "weight", "target", "piece")
+    )
+    return stored(offsets, "mix-offsets")
+
+
+def queued_documents(sized: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add to each document start, the words before it in its source's queue, and the figures of its source."""
+    within = Window.partitionBy("source", "part").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    return (
+        placed.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+        .withColumn("start", F.col("before") + F.col("within"))
+        .drop("source", "part", "order", "of_part", "before", "within")
+    )
+
+
+def taken_words(queued: DataFrame, reached: DataFrame, passes: int) -> DataFrame:
+    """Add taken, finish and lap to each document, given how far the mix gets in every queue."""
+    delivered = F.coalesce("delivered", F.lit(0))
+    taken = sum(
+        F.greatest(F.lit(0), F.least(F.col("size"), delivered - F.col("source_size") * k - F.col("start"))) for k in range(passes)
+    )
+    first = (F.col("start") + F.col("size")) / F.col("weight")
+    rows = queued.join(reached.withColumnRenamed("of", "source"), F.col("of").eqNullSafe(F.col("source")), "left").withColumn("taken", taken)
+    return rows.withColumn("finish", F.when(F.col("taken") > 0, first)).withColumn("lap", F.col("source_size") / F.col("weight"))
+
+
 def mix_sources(
     docs: DataFrame, weigh=cyclic_weights, budget: float = 1.0, passes: int = PASSES, seed: int = 0, key: str = "doc_id"
 ) -> DataFrame:
@@ -98,41 +145,11 @@ def mix_sources(
     delivered one after the other.  Another ``key`` may name the rows; its
     values then stand in doc_id.
     """
-    order = F.xxhash64("doc_id", F.lit(seed))
-    sized = stored(
-        docs.select(
-            F.col(key).alias("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"), order.alias("order")
-        ).withColumn("part", F.pmod(F.shiftrightunsigned("order", 40), F.lit(PARTS)).cast("int")),
-        "mix-sizes",
-    )
-    parts = stored(sized.groupBy("source", "part").agg(F.sum("size").alias("part_size")), "mix-parts")
-    targets = source_targets(weigh(parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))), budget, passes)
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    piece = F.greatest(F.lit(1), F.ceil(F.sum("source_size").over(Window.partitionBy()) * budget / PIECES))
-    offsets = stored(
-        parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-        .join(targets.withColumn("piece", piece).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .select("of", F.col("part").alias("of_part"), "before", "source_size", "weight", "target", "piece"),
-        "mix-offsets",
-    )
-    within = Window.partitionBy("source", "part").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    queued = stored(
-        sized.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
-        .select("doc_id", "size", "of", "source_size", "weight", "target", "piece", (F.col("before") + F.col("within")).alias("start")),
-        "mix-queues",
-    )
+    sized = stored(sized_documents(docs, key, seed).drop("document"), "mix-sizes")
+    queued = stored(queued_documents(sized, queue_offsets(sized, weigh, budget, passes)), "mix-queues")
     # One row per source.
-    reached = stored(delivered_words(queued, budget, passes), "mix-reached").withColumnRenamed("of", "source")
-    delivered = F.coalesce("delivered", F.lit(0))
-    taken = sum(
-        F.greatest(F.lit(0), F.least(F.col("size"), delivered - F.col("source_size") * k - F.col("start"))) for k in range(passes)
-    )
-    first = (F.col("start") + F.col("size")) / F.col("weight")
-    return queued.join(reached, F.col("of").eqNullSafe(F.col("source")), "left").select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), F.when(taken > 0, first).alias("finish"),
-        (F.col("source_size") / F.col("weight")).alias("lap"),
-    )
+    reached = stored(delivered_words(queued, budget, passes), "mix-reached")
+    return taken_words(queued, reached, passes).select("doc_id", "size", "source_size", "target", "taken", "finish", "lap")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +164,18 @@ def draw_mix(docs: DataFrame, weigh=cyclic_weights, budget: float = 1.0, passes:
     Documents stay whole: the one at which a source reaches its target comes
     in if at least half of it is taken.  Documents without words are left out.
     Every row counts, whether its doc_id is null, repeated or neither.
+
+    ``docs`` is read twice: for the sizes, which tell how far the mix gets in
+    every queue, and for the documents, which are queued whole.  So no copy of the
+    texts is stored to join them with their places.
     """
-    rows = numbered(docs)
-    mix = mix_sources(rows, weigh, budget, passes, seed, "_row").filter("taken > 0").select(
-        F.col("doc_id").alias("_row"),
-        F.col("finish").alias("_finish"),
-        F.col("lap").alias("_lap"),
-        F.floor((F.col("taken") + F.col("size") / 2) / F.col("size")).cast("int").alias("_times"),
-    )
-    repeated = rows.join(mix.filter("_times > 0"), "_row").withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-    return repeated.orderBy(F.col("_finish") + F.col("_pass") * F.col("_lap"), "doc_id", "_row").select(docs.columns)
+    # The number only decides between rows with equal doc_id.
+    documents = sized_documents(docs.withColumn("_row", F.monotonically_increasing_id()), "_row", seed)
+    sized = stored(documents.drop("document"), "mix-sizes")
+    offsets = queue_offsets(sized, weigh, budget, passes)
+    reached = stored(delivered_words(stored(queued_documents(sized, offsets), "mix-queues"), budget, passes), "mix-reached")
+    times = F.floor((F.col("taken") + F.col("size") / 2) / F.col("size")).cast("int")
+    drawn = taken_words(queued_documents(documents, offsets), reached, passes).filter("taken > 0").withColumn("times", times).filter("times > 0")
+    repeated = drawn.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    ordered = repeated.select((F.col("finish") + F.col("pass") * F.col("lap")).alias("at"), "doc_id", "document")
+    return ordered.orderBy("at", "document.doc_id", "doc_id").select(*[F.col("document")[c].alias(c) for c in docs.columns])
