@@ -67,6 +67,26 @@ def test_long_words_and_signs_in_collocations(spark):
     assert got == counted_phrases(texts, 3, 100)
 
 
+def test_each_frequent_phrase_is_named_in_one_part(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(collocations, "named_phrases", lambda *args, name=collocations.named_phrases: made.append(name(*args)) or made[-1])
+    docs = documents(spark, [(prose(i % 4, 300), "en") for i in range(64)]).repartition(16)
+    words = collocations.hashed_words(docs, 2)
+    phrases = collocations.frequent_phrases(words, 16).count()
+    assert words.select("part").distinct().count() == 16
+    # Every part has every phrase; a part's two shards are read on their own.
+    assert phrases > 1000 and phrases <= made[0].count() <= 2.1 * phrases
+
+
+def test_phrases_with_one_hash_are_counted_apart():
+    words = np.array([5, 7, 5, 9, 7, 5], np.uint64) * collocations.MIX
+    at, hashes, checks, counts = collocations.distinct(words, np.zeros(6, np.uint64), np.arange(6), np.zeros(6, np.uint64), 1)
+    found = Counter()
+    for place, check, count in zip(at, checks, counts, strict=True):
+        found[int(words[place]), int(check)] += int(count)
+    assert set(hashes) == {1} and sorted(found.values()) == [1, 2, 3]
+
+
 def test_table_of_frequent_phrases_grows_with_the_text():
     sizes = [collocations.table_bits(words) for words in (0, 80_000_000, 800_000_000)]
     assert sizes[0] < sizes[1] < sizes[2] == collocations.BITS[1]

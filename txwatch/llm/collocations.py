@@ -11,12 +11,17 @@ What is frequent so far travels to the scans as a table of bits, whose size foll
 the number of words and stays the same for all scans.  A
 phrase that the bits let in by mistake is counted like any other and found to be
 rare, so the bits never change a result.
+
+Phrases are counted by two hashes of 77 bits in all.  Each count also tells one part
+of the text that holds the phrase, and a last scan reads its words there only, so it
+gives a row or two per phrase however long the text is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +45,8 @@ BITS = (20, 28)
 PARTS = 64
 #: Words that a scan looks at together; a longer document is taken whole.
 TOGETHER = 1 << 20
+#: Words of a part of the text.  A scan looks at what a part has in a shard together.
+PART = 3 << 19
 #: Bytes of text that are split into words together.
 TEXT_TOGETHER = 1 << 20
 #: Word hashes that a Python worker remembers, a power of two.
@@ -89,7 +96,7 @@ def together(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word hashes of every text, with a 0 after each piece.  The column vocabulary
     has the words themselves, each at its first use in a while."""
-    remembered = np.zeros(REMEMBERED, np.uint64)
+    remembered, read = np.zeros(REMEMBERED, np.uint64), 0
     for batch in batches:
         texts = batch.column("text").fill_null("")
         ends = np.cumsum([0, *pc.binary_length(texts).to_pylist()])
@@ -122,19 +129,22 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 [
                     batch.column("lang").slice(start, stop - start), batch.column("shard").slice(start, stop - start),
+                    pc.add(batch.column("part").slice(start, stop - start), read // PART),
                     pa.array(np.diff(np.searchsorted(starts, rows)).astype(np.int64)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[kept].view(np.int64))),
                     # All new words stand in the first row.
                     pa.ListArray.from_arrays(pa.array([0] + [len(new)] * (stop - start), pa.int32()), vocabulary),
                 ],
-                ["lang", "shard", "size", "words", "vocabulary"],
+                ["lang", "shard", "part", "size", "words", "vocabulary"],
             )
+            read += len(starts)
 
 
 def hashed_words(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` (lang, text) as word hashes, dealt into folders by shard."""
-    dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
-    hashed = dealt.mapInArrow(_hashed, "lang string, shard int, size long, words array<long>, vocabulary array<struct<hash: long, word: string>>")
+    shard, part = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int"), F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard.alias("shard"), part.alias("part"))
+    hashed = dealt.mapInArrow(_hashed, "lang string, shard int, part long, size long, words array<long>, vocabulary array<struct<hash: long, word: string>>")
     folder = new_run_folder(docs.sparkSession, "phrase-words")
     # Most words repeat; a larger dictionary keeps their hashes small on disk.
     hashed.write.option("parquet.dictionary.page.size", 8 << 20).partitionBy("shard").parquet(folder)
@@ -172,44 +182,80 @@ def new_phrases(words: np.ndarray, salt: np.ndarray, frequent: np.ndarray, befor
         hashes = one_longer(hashes[longer], words[at + length])
 
 
-def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
-    """Words of several documents at a time, with the hash of their language and
-    its place among the languages, which come last."""
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, int]]:
+    """Words of several documents of a part at a time, with the hash of their language
+    and its place among the languages, which come next, and the part."""
     for batch in batches:
-        ends = np.asarray(batch.column("words").offsets)
-        for start, stop in together(ends, TOGETHER):
-            part = batch.slice(start, stop - start)
-            lang = part.column("lang").dictionary_encode()
-            salts = np.array([xxhash.xxh64_intdigest(x.as_py()) for x in lang.dictionary], np.uint64)
-            owner = np.repeat(np.asarray(lang.indices), np.diff(ends[start : stop + 1]))
-            yield np.asarray(part.column("words").flatten()).view(np.uint64), salts[owner], owner, lang.dictionary
+        places = np.asarray(batch.column("part"))
+        for first, last in pairwise([0, *np.flatnonzero(np.diff(places)) + 1, len(places)]):
+            ends = np.asarray(batch.column("words").offsets)[first : last + 1]
+            for start, stop in together(ends, TOGETHER):
+                docs = batch.slice(first + start, stop - start)
+                lang = docs.column("lang").dictionary_encode()
+                salts = np.array([xxhash.xxh64_intdigest(x.as_py()) for x in lang.dictionary], np.uint64)
+                owner = np.repeat(np.asarray(lang.indices), np.diff(ends[start : stop + 1]))
+                yield np.asarray(docs.column("words").flatten()).view(np.uint64), salts[owner], owner, lang.dictionary, int(places[first])
+
+
+def distinct(words: np.ndarray, salts: np.ndarray, at: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The different phrases among those at the given places: a place, the hash, whose
+    lowest bits tell the length, a check (16 bits of a second hash) and the count.
+    Phrases that share a hash may come in several rows, each with its own check."""
+    second = salts[at]
+    for i in range(length):
+        second = second * MIX + words[at + i]
+    order = np.argsort(hashes)
+    hashes, checks = (hashes & LENGTH_FREE | np.uint64(length))[order], (second >> np.uint64(48)).astype(np.uint16)[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
+    first = np.flatnonzero(new)
+    return at[order[first]], hashes[first], checks[first], np.diff(first, append=len(at))
 
 
 def _counted(frequent: Broadcast, before: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count new phrases by their hash, whose lowest bits tell their length."""
+    """Count new phrases by their hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = before and before.value
-        for words, salts, _, _ in parts(batches):
-            for length, (_, hashes) in enumerate(new_phrases(words, salts, frequent.value, known), 1):
-                found, counts = np.unique(hashes & LENGTH_FREE | np.uint64(length), return_counts=True)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "count"])
+        for words, salts, _, _, part in parts(batches):
+            for length, (at, hashes) in enumerate(new_phrases(words, salts, frequent.value, known), 1):
+                _, found, checks, counts = distinct(words, salts, at, hashes, length)
+                yield pa.record_batch(
+                    [pa.array(found.view(np.int64)), pa.array(checks.view(np.int16)), pa.array(counts.astype(np.int64)), pa.array(np.full(len(found), part))],
+                    ["hash", "check", "count", "part"],
+                )
 
     return count
 
 
-def _named(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the frequent phrases by their words."""
+def places(hashes: np.ndarray, part: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of a phrase and a part that holds it.  Every part looks for all
+    phrases, so that a single bit would let in too many."""
+    placed = one_longer(hashes, spread(np.asarray(part).reshape(-1).astype(np.uint64)))
+    return placed, spread(placed)
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for placed in places(np.asarray(batch.column("hash")).view(np.uint64), np.asarray(batch.column("part"))):
+            yield pa.record_batch([pa.array(placed.view(np.int64))], ["hash"])
+
+
+def _named(frequent: Broadcast, placed: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The words of frequent phrases, from the parts in ``placed``."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, salts, owner, langs in parts(batches):
+        for words, salts, owner, langs, part in parts(batches):
             for length, (at, hashes) in enumerate(new_phrases(words, salts, frequent.value, None), 1):
                 chosen = holds(frequent.value, hashes)
-                _, first, counts = np.unique(hashes[chosen], return_index=True, return_counts=True)
-                at = at[chosen][first]
+                for here in places(hashes & LENGTH_FREE | np.uint64(length), part):
+                    chosen &= holds(placed.value, here)
+                at, found, checks, _ = distinct(words, salts, at[chosen], hashes[chosen], length)
                 phrases = words[at[:, None] + np.arange(length)].view(np.int64).ravel()
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(phrases))
-                yield pa.record_batch([langs.take(pa.array(owner[at])), lists, pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
+                yield pa.record_batch(
+                    [langs.take(pa.array(owner[at])), lists, pa.array(found.view(np.int64)), pa.array(checks.view(np.int16))], ["lang", "phrase", "hash", "check"]
+                )
 
     return name
 
@@ -234,8 +280,7 @@ def frequent_phrases(words: DataFrame, least: int = LEAST_COUNT, shards: int = S
     """All phrases of up to LONGEST words that occur ``least`` times or more
     in their language: lang, phrase (word hashes) and count.
 
-    The cyclic scans count hashes, which are small to shuffle.  A last scan counts
-    the frequent ones by their words, so two phrases with one hash do no harm.
+    The cyclic scans count hashes, which are small to shuffle.
     """
     context = words.sparkSession.sparkContext
     # What was frequent before each scan.  A scan counts what has joined in since its shard was scanned last.
@@ -245,19 +290,27 @@ def frequent_phrases(words: DataFrame, least: int = LEAST_COUNT, shards: int = S
     while len(known) <= shards or (known[-1] != known[-1 - shards]).any():
         step = len(known) - 1
         sent = [context.broadcast(known[step]), context.broadcast(known[step - shards]) if step >= shards else None]
-        counts = words.filter(F.col("shard") == step % shards).select("lang", "words").mapInArrow(
-            _counted(*sent), "hash long, count long"
+        counts = words.filter(F.col("shard") == step % shards).select("lang", "part", "words").mapInArrow(
+            _counted(*sent), "hash long, check short, count long, part long"
         ).withColumn("since", F.lit(step))
         both = counts if totals is None else totals.unionByName(counts)
-        summed = both.groupBy("hash").agg(F.sum("count").alias("count"), F.min("since").alias("since"))
+        summed = both.groupBy("hash", "check").agg(F.sum("count").alias("count"), F.min("part").alias("part"), F.min("since").alias("since"))
         # Phrases that have met every shard and stayed rare are done.
         totals = stored(summed.filter((F.col("count") >= least) | (F.col("since") + shards - 1 > step)), "phrase-counts")
         frequent = totals.filter(F.col("count") >= least)
         known.append(frequent_bits(frequent.filter(F.col("hash").bitwiseAND(7) < LONGEST), size))
         for broadcast in filter(None, sent):
             broadcast.unpersist()
-    named = words.select("lang", "words").mapInArrow(_named(context.broadcast(frequent_bits(frequent, size))), "lang string, phrase array<long>, count long")
-    return named.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
+    return named_phrases(words, frequent, size).join(frequent.select("hash", "check", "count"), ["hash", "check"]).select("lang", "phrase", "count").distinct()
+
+
+def named_phrases(words: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """The words of the ``frequent`` phrases (hash, check and a part that holds
+    them), with a few repeats and a few other phrases."""
+    context = words.sparkSession.sparkContext
+    placed = frequent.select("hash", "part").mapInArrow(_placed, "hash long")
+    sent = [context.broadcast(frequent_bits(phrases, size)) for phrases in (frequent, placed)]
+    return words.select("lang", "part", "words").mapInArrow(_named(*sent), "lang string, phrase array<long>, hash long, check short")
 
 
 def scored(phrases: DataFrame, sizes: DataFrame) -> DataFrame:
