@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.compare import data_dir
+from txwatch import schemas as S
 from txwatch.operators import ingest
 from txwatch.plans import ingest as plans
 from txwatch.sources.tables import TableStore, new_run_folder, read_ledger
@@ -234,3 +235,12 @@ def test_text_after_the_object_is_no_object(spark):
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "id int, value string")
     got = {r.id: r.transaction_id for r in ingest.parse_messages(rows, keep=["id"]).collect()}
     assert got == {i: "t" if i in (0, 1, 7) else None for i in range(len(bodies))}
+
+
+def test_validation_checks_each_field_once(spark, capsys):
+    raw = spark.createDataFrame([], S.MESSAGE_SCHEMA)
+    ingest.accepted(ingest.classified_messages(raw)).select("event_time").explain()
+    plan = capsys.readouterr().out
+    # Validation is left with plain columns; it would otherwise match every text again.
+    validation = next(line for line in plan.splitlines() if "Filter" in line)
+    assert "transaction_id" in validation and "RLIKE" not in validation

@@ -124,6 +124,14 @@ def test_tumbling_stream(spark, e3):
     assert batch == _travel(store)
 
 
+def test_closing_windows_runs_the_state_once(spark, e3, monkeypatch):
+    progress, stop = [], streams.stop_all
+    monkeypatch.setattr(streams, "stop_all", lambda queries: progress.extend(p for q in queries for p in q.recentProgress) or stop(queries))
+    streams.run_detection(spark, e3, "test-closing", (streams.TRAVEL_QUERY,), slide=None)
+    # Six transactions stand in the window that closes, two in one that stays open.
+    assert sum(state["numRowsRemoved"] for p in progress for state in p["stateOperators"]) == 6
+
+
 def test_alert_store_merge_is_idempotent(spark, e3):
     from txwatch.operators import rules
     from txwatch.plans import detection
